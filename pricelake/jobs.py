@@ -18,11 +18,19 @@ from pricelake.operators import clean as cl
 from pricelake.operators import dimensions as dims
 from pricelake.operators import maintenance as mt
 from pricelake.operators import offers as off
+from pricelake.operators.feeds import audit as faudit
+from pricelake.operators.feeds import axfood as fax
+from pricelake.operators.feeds import coop as fcoop
+from pricelake.operators.feeds import ica as fica
+from pricelake.operators.feeds import mathem as fmat
 from pricelake.plans import analytics as an
+from pricelake.plans import extract as ex
 from pricelake.plans import ingest as ing
 from pricelake.plans import queries as q
 from pricelake.plans import reports as rp
+from pricelake.schemas import FEED_ITEMS
 from pricelake.session import run_folder
+from pricelake.sources import captures as cap
 from pricelake.sources import tables as tb
 from pricelake.sources.catalog_io import catalog_roundtrip as _roundtrip
 from pricelake.sources.catalog_io import read_catalog, write_catalog, write_table
@@ -310,3 +318,101 @@ def category_counts_all_stores(spark: SparkSession, folder: str):
 
 def stale_offers(spark: SparkSession, folder: str, days: int = 7):
     return an.stale_offers(_catalog(spark, folder), days)
+
+
+# ---------------------------------------------------------------- landed responses
+
+
+def _captures(spark, folder):
+    return tb.captures(spark, folder)
+
+
+def _codes(spark, folder):
+    return tb.category_codes(spark, folder)
+
+
+def screen_captures(spark: SparkSession, folder: str) -> DataFrame:
+    return cap.screen_captures(_captures(spark, folder)).select(
+        "capture_seq", "store", "kind", "status", "skip_reason", "usable"
+    )
+
+
+def dedup_captures(spark: SparkSession, folder: str) -> DataFrame:
+    return cap.dedup_captures(_captures(spark, folder)).select(*cap.CAPTURE_COLUMNS)
+
+
+def embedded_state(spark: SparkSession, folder: str) -> DataFrame:
+    return cap.embedded_state(_captures(spark, folder))
+
+
+def coop_items(spark: SparkSession, folder: str) -> DataFrame:
+    return fcoop.coop_items(_captures(spark, folder), _codes(spark, folder)).select(*fcoop.ITEM_COLUMNS)
+
+
+def coop_nutrition(spark: SparkSession, folder: str) -> DataFrame:
+    return fcoop.coop_nutrition(_captures(spark, folder), _codes(spark, folder))
+
+
+def axfood_listings(spark: SparkSession, folder: str) -> DataFrame:
+    return fax.axfood_listings(_captures(spark, folder)).select(*fax.LISTING_COLUMNS)
+
+
+def axfood_items(spark: SparkSession, folder: str) -> DataFrame:
+    return fax.axfood_items(_captures(spark, folder)).select(*fax.ITEM_COLUMNS)
+
+
+def axfood_nutrition(spark: SparkSession, folder: str) -> DataFrame:
+    return fax.axfood_nutrition(_captures(spark, folder))
+
+
+def ica_items(spark: SparkSession, folder: str) -> DataFrame:
+    return fica.ica_items(_captures(spark, folder)).select(*fica.ITEM_COLUMNS)
+
+
+def ica_pending_products(spark: SparkSession, folder: str) -> DataFrame:
+    return fica.ica_pending_products(_captures(spark, folder))
+
+
+def mathem_listings(spark: SparkSession, folder: str) -> DataFrame:
+    return fmat.mathem_listings(_captures(spark, folder)).select(*fmat.LISTING_COLUMNS)
+
+
+def mathem_items(spark: SparkSession, folder: str) -> DataFrame:
+    return fmat.mathem_items(_captures(spark, folder)).select(*fmat.ITEM_COLUMNS)
+
+
+def mathem_nutrition(spark: SparkSession, folder: str) -> DataFrame:
+    return fmat.mathem_nutrition(_captures(spark, folder))
+
+
+def category_links(spark: SparkSession, folder: str) -> DataFrame:
+    return fmat.category_links(_captures(spark, folder))
+
+
+def mathem_subcategories(spark: SparkSession, folder: str) -> DataFrame:
+    return fmat.mathem_subcategories(_captures(spark, folder))
+
+
+def category_tree(spark: SparkSession, folder: str) -> DataFrame:
+    return faudit.category_tree(_captures(spark, folder))
+
+
+def missing_pages(spark: SparkSession, folder: str) -> DataFrame:
+    return faudit.missing_pages(_captures(spark, folder))
+
+
+def extract_items(spark: SparkSession, folder: str) -> DataFrame:
+    """Items of one run of landed responses; written partitioned by store and run, and read back."""
+    out = run_folder(spark, "extract")
+    cap.screen_captures(_captures(spark, folder)).select("capture_seq", "store", "kind", "skip_reason").write.parquet(
+        f"{out}/screened_captures.parquet"
+    )
+    path = ex.write_extracted(ex.extract_items(_captures(spark, folder), _codes(spark, folder)), out)
+    return spark.read.schema(FEED_ITEMS).parquet(path).select(*[f.name for f in FEED_ITEMS.fields])
+
+
+def refresh_from_captures(spark: SparkSession, folder: str) -> DataFrame:
+    out = run_folder(spark, "refresh")
+    return ex.refresh_from_captures(
+        _catalog(spark, folder), _captures(spark, folder), _codes(spark, folder), out
+    ).select(*ing.COUNT_COLUMNS)
