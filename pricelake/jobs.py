@@ -33,7 +33,8 @@ from pricelake.session import run_folder
 from pricelake.sources import captures as cap
 from pricelake.sources import tables as tb
 from pricelake.sources.catalog_io import catalog_roundtrip as _roundtrip
-from pricelake.sources.catalog_io import read_catalog, write_catalog, write_table
+from pricelake.sources.catalog_io import write_catalog, write_table
+from pricelake.streaming import feed as fst
 
 # The instant the catalogue-snapshot questions are asked at: the end of its last week.
 SNAPSHOT_AS_OF = dt.datetime(2026, 6, 29, tzinfo=dt.timezone.utc)
@@ -416,3 +417,51 @@ def refresh_from_captures(spark: SparkSession, folder: str) -> DataFrame:
     return ex.refresh_from_captures(
         _catalog(spark, folder), _captures(spark, folder), _codes(spark, folder), out
     ).select(*ing.COUNT_COLUMNS)
+
+
+# ---------------------------------------------------------------- streams over landed feed files
+
+FEED_FILES = "feed_items*.parquet"
+
+
+def _stream_folders(spark, purpose):
+    root = run_folder(spark, purpose)
+    return root, f"{root}/checkpoint"
+
+
+def _run_catalog_stream(spark: SparkSession, folder: str, purpose: str) -> tuple[fst.CatalogStream, str]:
+    root, checkpoint = _stream_folders(spark, purpose)
+    stream = fst.CatalogStream(initial_catalog=folder, output_root=f"{root}/out")
+    query = stream.start(fst.feed_stream(spark, folder, FEED_FILES), checkpoint)
+    query.awaitTermination()
+    return stream, root
+
+
+def ingest_stream(spark: SparkSession, folder: str) -> DataFrame:
+    """Feed files loaded incrementally; per-store counts over all committed micro-batches."""
+    stream, _ = _run_catalog_stream(spark, folder, "ingest-stream")
+    return stream.counts(spark)
+
+
+def stream_offer_state(spark: SparkSession, folder: str) -> DataFrame:
+    stream, _ = _run_catalog_stream(spark, folder, "offer-stream")
+    return stream.offers(spark)
+
+
+def stream_price_changes(spark: SparkSession, folder: str) -> DataFrame:
+    stream, _ = _run_catalog_stream(spark, folder, "change-stream")
+    return stream.changes(spark).select(*CHANGE_COLUMNS)
+
+
+def stream_rejected_items(spark: SparkSession, folder: str) -> DataFrame:
+    root, checkpoint = _stream_folders(spark, "quarantine-stream")
+    sink = f"{root}/rejected_items"
+    fst.start_quarantine_stream(fst.feed_stream(spark, folder, FEED_FILES), sink, checkpoint).awaitTermination()
+    return spark.read.parquet(sink)
+
+
+def stream_run_volume(spark: SparkSession, folder: str) -> DataFrame:
+    root, checkpoint = _stream_folders(spark, "volume-stream")
+    result = f"{root}/run_volume"
+    fst.start_run_volume_stream(fst.feed_stream(spark, folder, FEED_FILES), result, checkpoint).awaitTermination()
+    return spark.read.parquet(result)

@@ -62,10 +62,12 @@ def availability_text(raw: Column, store: Column, flag_stores=OUT_OF_STOCK_FLAG_
     )
 
 
-def clean_items(items: DataFrame, flag_stores=OUT_OF_STOCK_FLAG_STORES) -> DataFrame:
+def clean_items(items: DataFrame, flag_stores=OUT_OF_STOCK_FLAG_STORES, dedup: bool = True) -> DataFrame:
     """Typed items, one per ``seq``, with ``overflow`` set for amounts too large to store.
 
-    ``run_id`` is carried beside the cleaned columns for per-run reporting.
+    ``run_id`` and the raw ``price_text`` are carried beside the cleaned
+    columns for per-run reporting and quarantine. A stream removes repeated
+    deliveries in its own state store and passes ``dedup=False``.
     """
     unit_name = nonempty(F.col("unit_quantity_name"))
     unit_abbrev = nonempty(F.col("unit_quantity_abbrev"))
@@ -74,7 +76,8 @@ def clean_items(items: DataFrame, flag_stores=OUT_OF_STOCK_FLAG_STORES) -> DataF
         | amount_overflows(F.col("unit_price"), 4)
         | amount_overflows(F.col("unit_quantity"), 4)
     )
-    return distinct_observations(items).select(
+    source = distinct_observations(items) if dedup else items
+    return source.select(
         "seq", "store", "observed_at", "name", "category", "subcategory",
         F.col("product_id").alias("sku"),
         "url",
@@ -89,6 +92,7 @@ def clean_items(items: DataFrame, flag_stores=OUT_OF_STOCK_FLAG_STORES) -> DataF
         "nutrition",
         overflow.alias("overflow"),
         "run_id",
+        F.col("price").alias("price_text"),
     )
 
 

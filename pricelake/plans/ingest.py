@@ -40,8 +40,8 @@ class LoadResult:
         return rejected_items(self.validated)
 
 
-def validated_feed(items: DataFrame) -> DataFrame:
-    return validate_items(clean_items(items))
+def validated_feed(items: DataFrame, dedup: bool = True) -> DataFrame:
+    return validate_items(clean_items(items, dedup=dedup))
 
 
 def plan_load(
