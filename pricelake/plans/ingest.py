@@ -1,8 +1,9 @@
 """Batch loading of item observations into a new catalogue version.
 
 The whole load is: clean, validate, resolve keys (adding dimensions), attach
-keys to items, upsert offers, derive change history, then write all nine
-tables under a new folder, never the one being read. Rejected rows go to a
+keys to items, upsert offers, derive change history, then write the new
+version under a new folder, never the one being read. History rows are
+appended: the version stores its own new rows and lists the earlier parts. Rejected rows go to a
 quarantine table with their reason. Cleaned items and keyed items are cut
 from their lineage with reliable checkpoints, since several outputs read them.
 """
@@ -63,8 +64,7 @@ def plan_load(
     with_dims = resolution.dimensions(catalog)
     offers = off.upsert_offers(with_dims, keyed)
     changes = off.capture_changes(keyed, hot_bucket_seconds)
-    history = catalog.product_availability_history.unionByName(off.history_rows(changes, with_dims))
-    new_catalog = with_dims.with_tables(store_products=offers, product_availability_history=history)
+    new_catalog = with_dims.with_tables(store_products=offers).append_history(off.history_rows(changes, with_dims))
     return LoadResult(new_catalog, validated, keyed, changes, resolution)
 
 

@@ -27,8 +27,13 @@ def read_table(spark: SparkSession, folder: str, name: str, schema: T.StructType
     The declared schema is applied at the scan, so only the columns a query uses
     are read and filters are pushed into the Parquet reader.
     """
+    return read_path(spark, table_path(folder, name), name, schema)
+
+
+def read_path(spark: SparkSession, path: str, name: str, schema: T.StructType | None = None) -> DataFrame:
+    """Read the Parquet table ``name`` stored at ``path`` with its declared schema."""
     schema = schema or _SCHEMAS[name]
-    df = spark.read.schema(schema).parquet(table_path(folder, name))
+    df = spark.read.schema(schema).parquet(path)
     return df.select([F.col(f.name).cast(f.dataType).alias(f.name) for f in schema.fields])
 
 
@@ -37,8 +42,12 @@ def empty_table(spark: SparkSession, name: str) -> DataFrame:
 
 
 def load_catalog(spark: SparkSession, folder: str) -> Catalog:
-    """The nine catalogue tables of ``folder``."""
-    return Catalog(**{name: read_table(spark, folder, name) for name in TABLES})
+    """The nine catalogue tables of ``folder``; its history is the single stored part there."""
+    history = "product_availability_history"
+    return Catalog(
+        **{name: read_table(spark, folder, name) for name in TABLES},
+        history_parts=(table_path(folder, history),),
+    )
 
 
 def feed_items(spark: SparkSession, folder: str) -> DataFrame:

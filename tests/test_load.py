@@ -113,3 +113,35 @@ def test_load_equals_row_by_row_model(spark, folder, hot_share):
         if isinstance(key, int):
             assert offers[key] == expected
     assert len(offers) == len(rows["store_products"]) + sum(1 for k in final if not isinstance(k, int))
+
+
+def test_each_version_stores_only_its_own_history_rows(spark, scratch):
+    rows = sequence_rows()
+    folder = tempfile.mkdtemp(prefix="versions-", dir=scratch)
+    catalog = read_catalog(spark, os.path.join(folder, "empty"))
+    per_load = []
+    for n, batch in enumerate([rows[:3], rows[3:6], rows[6:]]):
+        result = plan_load(catalog, feed_frame(spark, batch))
+        per_load.append(result.changes.count())
+        write_catalog(result.catalog, os.path.join(folder, str(n)))
+        catalog = read_catalog(spark, os.path.join(folder, str(n)))
+        own = spark.read.parquet(os.path.join(folder, str(n), "product_availability_history.parquet"))
+        assert own.count() == per_load[-1]
+    assert catalog.history_parts[1:] == tuple(
+        os.path.join(folder, str(n), "product_availability_history.parquet") for n in range(3)
+    )
+    assert catalog.history.count() == sum(per_load) == 5
+    assert catalog.history.select("history_id").distinct().count() == 5
+
+
+def test_rewritten_history_is_stored_whole(spark, scratch):
+    rows = sequence_rows()
+    folder = tempfile.mkdtemp(prefix="versions-", dir=scratch)
+    result = plan_load(read_catalog(spark, os.path.join(folder, "empty")), feed_frame(spark, rows))
+    write_catalog(result.catalog, os.path.join(folder, "0"))
+    loaded = read_catalog(spark, os.path.join(folder, "0"))
+    kept = loaded.history.filter("price is not null")
+    write_catalog(loaded.with_tables(product_availability_history=kept), os.path.join(folder, "1"))
+    again = read_catalog(spark, os.path.join(folder, "1"))
+    assert again.history_parts == (os.path.join(folder, "1", "product_availability_history.parquet"),)
+    assert sorted(again.history.collect()) == sorted(kept.collect())
