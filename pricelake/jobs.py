@@ -98,8 +98,8 @@ def load_categories(spark: SparkSession, folder: str) -> DataFrame:
 
 
 def load_products(spark: SparkSession, folder: str) -> DataFrame:
-    catalog = _catalog(spark, folder)
-    resolution = off.resolve_keys(catalog, _accepted(spark, folder))
+    validated = ing.validated_feed(_feed(spark, folder)).checkpoint()
+    resolution = off.resolve_keys(_catalog(spark, folder), cl.accepted_items(validated))
     new = resolution.keys.filter("is_new_product")
     return new.groupBy("product_id").agg(
         F.first("name").alias("name"), F.first("category_name").alias("category"),

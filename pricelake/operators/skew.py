@@ -15,6 +15,20 @@ from pyspark.sql import functions as F
 
 DEFAULT_HOT_SHARE = 0.01
 
+# Largest lookup, in rows, that is broadcast after its size has been checked.
+BROADCAST_MAX_ROWS = 100_000
+
+
+def broadcast_if_small(df: DataFrame, max_rows: int = BROADCAST_MAX_ROWS) -> DataFrame:
+    """``df`` marked for broadcast when it holds at most ``max_rows`` rows, else unchanged.
+
+    The check reads at most ``max_rows + 1`` rows, so it stays cheap for a
+    large table, which then joins through an ordinary shuffle.
+    """
+    if df.limit(max_rows + 1).count() <= max_rows:
+        return F.broadcast(df)
+    return df
+
 
 def hot_threshold(keys: DataFrame, count_column: str, hot_share: float = DEFAULT_HOT_SHARE) -> int:
     """Row count above which a key is hot: ``hot_share`` of all rows, at least 1."""

@@ -45,22 +45,37 @@ def validated_feed(items: DataFrame, dedup: bool = True) -> DataFrame:
     return validate_items(clean_items(items, dedup=dedup))
 
 
-def plan_load(
-    catalog: Catalog,
-    items: DataFrame,
-    hot_share: float = DEFAULT_HOT_SHARE,
-    hot_bucket_seconds: int = 3600,
-    checkpoint: bool = True,
-) -> LoadResult:
-    """Compute the catalogue after loading ``items``; nothing is written."""
+def keyed_load(
+    catalog: Catalog, items: DataFrame, hot_share: float = DEFAULT_HOT_SHARE, checkpoint: bool = True
+) -> tuple[DataFrame, off.Resolution, DataFrame]:
+    """Validated items, key resolution and keyed items of a load.
+
+    With ``checkpoint`` the three frames every output reads (validated items,
+    resolved keys, keyed items) are cut from their lineage once, so the
+    outputs do not clean the feed or resolve keys again.
+    """
     validated = validated_feed(items)
     if checkpoint:
         validated = validated.checkpoint()
     accepted = accepted_items(validated)
     resolution = off.resolve_keys(catalog, accepted, hot_share)
+    if checkpoint:
+        resolution = resolution.materialised()
     keyed = off.keyed_items(accepted, resolution)
     if checkpoint:
         keyed = keyed.checkpoint()
+    return validated, resolution, keyed
+
+
+def plan_load(
+    catalog: Catalog,
+    items: DataFrame,
+    hot_share: float = DEFAULT_HOT_SHARE,
+    hot_bucket_seconds: int = 3600,
+    checkpoint: bool = True,
+) -> LoadResult:
+    """Compute the catalogue after loading ``items``; nothing is written."""
+    validated, resolution, keyed = keyed_load(catalog, items, hot_share, checkpoint)
     with_dims = resolution.dimensions(catalog)
     offers = off.upsert_offers(with_dims, keyed)
     changes = off.capture_changes(keyed, hot_bucket_seconds)

@@ -6,8 +6,10 @@ import io
 import re
 
 import pytest
+from pyspark.sql import functions as F
 
 from pricelake import jobs
+from pricelake.operators.skew import broadcast_if_small
 from pricelake.plans import queries as q
 from pricelake.sources.catalog_io import read_catalog, write_catalog
 from pricelake.sources.tables import load_catalog
@@ -47,3 +49,16 @@ def test_store_filter_reaches_the_scan(written):
 def test_no_python_in_the_plan(spark, data_dir, name):
     text = plan_text(getattr(jobs, name)(spark, data_dir))
     assert "BatchEvalPython" not in text and "ArrowEvalPython" not in text and "FlatMapGroupsInPandas" not in text
+
+
+def test_lookup_is_broadcast_only_under_its_size_bound(spark):
+    small = spark.range(10).withColumnRenamed("id", "k")
+    big = spark.range(1000).withColumnRenamed("id", "k")
+    facts = spark.range(5000).select((F.col("id") % 1000).alias("k"))
+
+    def plan_of(lookup):
+        joined = facts.join(broadcast_if_small(lookup, max_rows=100), "k", "left")
+        return joined._jdf.queryExecution().analyzed().toString()
+
+    assert "broadcast" in plan_of(small).lower()
+    assert "broadcast" not in plan_of(big).lower()
