@@ -33,7 +33,7 @@ from pricelake.session import run_folder
 from pricelake.sources import captures as cap
 from pricelake.sources import tables as tb
 from pricelake.sources.catalog_io import catalog_roundtrip as _roundtrip
-from pricelake.sources.catalog_io import write_catalog, write_table
+from pricelake.sources.catalog_io import write_by_date, write_catalog, write_table
 from pricelake.streaming import feed as fst
 
 # The instant the catalogue-snapshot questions are asked at: the end of its last week.
@@ -157,10 +157,8 @@ def capture_changes(spark: SparkSession, folder: str) -> DataFrame:
     result = ing.plan_load(_catalog(spark, folder), _feed(spark, folder))
     out = run_folder(spark, "changes")
     changes = result.changes
-    changes.write.partitionBy("recorded_date").parquet(f"{out}/changes.parquet")
-    off.history_rows(changes, result.catalog).write.partitionBy("recorded_date").parquet(
-        f"{out}/product_availability_history.parquet"
-    )
+    write_by_date(changes, f"{out}/changes.parquet")
+    write_by_date(off.history_rows(changes, result.catalog), f"{out}/product_availability_history.parquet")
     return spark.read.parquet(f"{out}/changes.parquet").select(*CHANGE_COLUMNS)
 
 

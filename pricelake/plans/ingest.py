@@ -79,6 +79,8 @@ def plan_load(
     with_dims = resolution.dimensions(catalog)
     offers = off.upsert_offers(with_dims, keyed)
     changes = off.capture_changes(keyed, hot_bucket_seconds)
+    if checkpoint:
+        changes = changes.checkpoint()
     new_catalog = with_dims.with_tables(store_products=offers).append_history(off.history_rows(changes, with_dims))
     return LoadResult(new_catalog, validated, keyed, changes, resolution)
 

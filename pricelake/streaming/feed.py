@@ -28,7 +28,7 @@ from pricelake.operators.skew import DEFAULT_HOT_SHARE
 from pricelake.plans.ingest import COUNT_COLUMNS, plan_load, validated_feed
 from pricelake.plans.reports import OFFER_IDENTITY
 from pricelake.schemas import FEED_ITEMS
-from pricelake.sources.catalog_io import read_catalog, write_catalog
+from pricelake.sources.catalog_io import read_catalog, write_by_date, write_catalog
 
 
 def feed_stream(
@@ -106,9 +106,7 @@ class CatalogStream:
             )
         )
         quarantine.write.mode("overwrite").parquet(f"{self.output_root}/quarantine/epoch={epoch}")
-        result.changes.write.mode("overwrite").partitionBy("recorded_date").parquet(
-            f"{self.output_root}/changes/epoch={epoch}"
-        )
+        write_by_date(result.changes, f"{self.output_root}/changes/epoch={epoch}", mode="overwrite")
         spark.createDataFrame([(epoch,)], "epoch long").write.mode("append").parquet(self.commits_path)
 
     def start(
