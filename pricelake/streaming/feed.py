@@ -6,7 +6,9 @@ the checkpointed state store, so a copy landing in a later micro-batch is
 dropped too.
 
 The catalogue stream applies each micro-batch with ``foreachBatch`` exactly
-as a batch load, to the version the previous micro-batch committed. Micro-
+as a batch load, to the version the previous micro-batch committed. Each
+version appends its own history part; once a version would list
+``max_history_parts`` parts, its history is written as one part instead. Micro-
 batch ``n`` writes only under its own ``epoch=n`` folders (overwriting them if
 it is replayed after a failure) and then appends a commit row, so a replay
 or a restart from the checkpoint never applies anything twice; rows at or
@@ -61,6 +63,8 @@ class CatalogStream:
     initial_catalog: str
     output_root: str
     hot_share: float = DEFAULT_HOT_SHARE
+    # A version whose history has this many parts is written with its history as one part.
+    max_history_parts: int = 64
 
     @property
     def commits_path(self) -> str:
@@ -87,6 +91,8 @@ class CatalogStream:
         """Load one micro-batch onto the previous committed version; safe to replay."""
         spark = batch.sparkSession
         base = read_catalog(spark, self.latest_version(spark, before=epoch))
+        if len(base.history_parts) >= self.max_history_parts:
+            base = base.with_tables(product_availability_history=base.history)
         result = plan_load(base, batch, hot_share=self.hot_share)
         out = self.version_path(epoch)
         write_catalog(result.catalog, f"{out}/catalog", mode="overwrite")
