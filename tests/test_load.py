@@ -5,9 +5,11 @@ from decimal import Decimal
 
 import pytest
 
+from pricelake.catalog import TABLES
 from pricelake.operators.clean import clean_items, validate_items
 from pricelake.plans.ingest import plan_load
-from pricelake.sources.catalog_io import read_catalog, write_catalog
+from pricelake.schemas import CATALOG_SCHEMAS
+from pricelake.sources.catalog_io import catalog_roundtrip, read_catalog, write_catalog
 from pricelake.sources.tables import feed_items, load_catalog
 from tests.conftest import data_root
 from tests.model import model_load
@@ -145,3 +147,17 @@ def test_rewritten_history_is_stored_whole(spark, scratch):
     again = read_catalog(spark, os.path.join(folder, "1"))
     assert again.history_parts == (os.path.join(folder, "1", "product_availability_history.parquet"),)
     assert sorted(again.history.collect()) == sorted(kept.collect())
+
+
+def test_catalog_round_trip_keeps_every_row_and_type(spark, scratch):
+    odd = load_catalog(spark, os.path.join(data_root(), "odd"))
+    result = {r.table_name: r for r in catalog_roundtrip(odd, os.path.join(scratch, "copy")).collect()}
+    assert set(result) == set(TABLES)
+    for name in TABLES:
+        assert result[name].equal, name
+        assert result[name].row_count == odd.table(name).count(), name
+    empty = read_catalog(spark, os.path.join(scratch, "nothing-here"))
+    for name in TABLES:
+        table = empty.table(name)
+        assert table.count() == 0
+        assert [(f.name, f.dataType) for f in table.schema] == [(f.name, f.dataType) for f in CATALOG_SCHEMAS[name]]
