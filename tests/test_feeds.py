@@ -168,3 +168,25 @@ def test_extract_items_unites_dialects(spark):
     rows = extract_items(df, codes(spark)).collect()
     assert sorted(r.store for r in rows) == ["coop", "mathem", "willys"]
     assert len({r.seq for r in rows}) == 3
+
+
+def test_category_tree_takes_the_shortest_route_and_ends_cycles(spark):
+    def listing(seq, slug, children):
+        body = {"results": [], "subCategories": [{"url": c} for c in children]}
+        return capture(seq, "willys", "listing", body, {"slug": slug})
+
+    df = frame(spark, [
+        listing(1, "a", ["a/b", "a/c"]),
+        listing(2, "a/b", ["a/b/d"]),
+        listing(3, "a/b/d", ["a/x", "a/b"]),  # a/x again, one step longer; a/b closes a cycle
+        listing(4, "a/c", ["a/x", "a"]),  # back to the root
+        listing(5, "q/r", ["q/r/s"]),  # no root above it, so not reachable
+    ])
+    got = {r.category_id: (r.parent_id, r.path, list(r.chain), r.depth) for r in audit.category_tree(df).collect()}
+    assert got == {
+        "a": (None, "a", ["a"], 0),
+        "a/b": ("a", "a/b", ["a", "a/b"], 1),
+        "a/c": ("a", "a/c", ["a", "a/c"], 1),
+        "a/b/d": ("a/b", "a/b/d", ["a", "a/b", "a/b/d"], 2),
+        "a/x": ("a/c", "a/x", ["a", "a/c", "a/x"], 2),
+    }
