@@ -315,6 +315,12 @@ def category_counts_all_stores(spark: SparkSession, folder: str):
     return an.category_counts_all_stores(_catalog(spark, folder))
 
 
+def product_match_candidates(spark: SparkSession, folder: str):
+    """Spelling variants among the products of the catalogue after loading the feed (nothing is written)."""
+    loaded = ing.plan_load(_catalog(spark, folder), _feed(spark, folder)).catalog
+    return an.product_match_candidates(loaded)
+
+
 def stale_offers(spark: SparkSession, folder: str, days: int = 7):
     return an.stale_offers(_catalog(spark, folder), days)
 

@@ -15,6 +15,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from pricelake.catalog import Catalog
+from pricelake.functions.text import ascii_fold
 from pricelake.operators.skew import DEFAULT_HOT_SHARE, ordered_neighbours
 
 # Stores that get their own column in the cross-store price matrix.
@@ -311,3 +312,50 @@ def stale_offers(catalog: Catalog, days: int = 7) -> DataFrame:
         "store_product_id", "store_name", "product_name", "external_store_sku", "last_seen_at",
         behind.cast("int").alias("days_behind"),
     )
+
+
+def match_key(name: F.Column) -> F.Column:
+    """A product name with case, spacing and accents folded away.
+
+    Accents are removed by NFKD decomposition, which also makes composed and
+    decomposed spellings of the same letter equal. A name with nothing left
+    after folding (for example in a non-Latin script) keeps its own text.
+    """
+    folded = F.trim(F.regexp_replace(F.lower(ascii_fold(name)), r"\s+", " "))
+    return F.when(folded != F.lit(""), folded).otherwise(name)
+
+
+def product_match_candidates(catalog: Catalog) -> DataFrame:
+    """Products of one category whose names agree once case, spacing and accents are folded.
+
+    Offers are shared by stores only through an exact (name, category), so a
+    product spelled differently by two feeds becomes two products. Each
+    product of a group of two or more is one row, with the stores offering
+    it; groups are counted with a keyed aggregate and joined back, so no
+    pairs are formed inside a group.
+    """
+    products = catalog.products.select(
+        "product_id", "name", "category_id", match_key(F.col("name")).alias("match_key")
+    )
+    groups = (
+        products.groupBy("match_key", "category_id")
+        .agg(F.count(F.lit(1)).alias("group_products"), F.count_distinct("name").alias("group_names"))
+        .filter(F.col("group_products") >= 2)
+        .select(F.col("match_key").alias("g_key"), F.col("category_id").alias("g_cat"), "group_products", "group_names")
+    )
+    members = products.join(
+        groups, (products["match_key"] == groups["g_key"]) & products["category_id"].eqNullSafe(groups["g_cat"]), "inner"
+    )
+    sm = catalog.supermarkets.select(F.col("supermarket_id").alias("sm_id"), F.col("name").alias("store_name"))
+    offers = catalog.store_products.select(F.col("product_id").alias("o_pid"), "supermarket_id")
+    stores = (
+        offers.join(sm, offers["supermarket_id"] == sm["sm_id"], "inner")
+        .groupBy("o_pid")
+        .agg(F.array_sort(F.collect_set("store_name")).alias("stores"))
+    )
+    out = members.join(stores, members["product_id"] == stores["o_pid"], "left")
+    return out.select(
+        "category_id", "match_key", "product_id", "name",
+        F.coalesce(F.col("stores"), F.array().cast("array<string>")).alias("stores"),
+        "group_products", "group_names",
+    )
