@@ -46,13 +46,19 @@ def validated_feed(items: DataFrame, dedup: bool = True) -> DataFrame:
 
 
 def keyed_load(
-    catalog: Catalog, items: DataFrame, hot_share: float = DEFAULT_HOT_SHARE, checkpoint: bool = True
+    catalog: Catalog,
+    items: DataFrame,
+    hot_share: float = DEFAULT_HOT_SHARE,
+    checkpoint: bool = True,
+    keep_dimensions: bool = False,
 ) -> tuple[DataFrame, off.Resolution, DataFrame]:
     """Validated items, key resolution and keyed items of a load.
 
     With ``checkpoint`` the three frames every output reads (validated items,
     resolved keys, keyed items) are cut from their lineage once, so the
-    outputs do not clean the feed or resolve keys again.
+    outputs do not clean the feed or resolve keys again. ``keep_dimensions``
+    also keeps the added dimension rows, which pays off when the whole
+    catalogue is written.
     """
     validated = validated_feed(items)
     if checkpoint:
@@ -60,7 +66,7 @@ def keyed_load(
     accepted = accepted_items(validated)
     resolution = off.resolve_keys(catalog, accepted, hot_share)
     if checkpoint:
-        resolution = resolution.materialised()
+        resolution = resolution.materialised(dimensions=keep_dimensions)
     keyed = off.keyed_items(accepted, resolution)
     if checkpoint:
         keyed = keyed.checkpoint()
@@ -75,7 +81,7 @@ def plan_load(
     checkpoint: bool = True,
 ) -> LoadResult:
     """Compute the catalogue after loading ``items``; nothing is written."""
-    validated, resolution, keyed = keyed_load(catalog, items, hot_share, checkpoint)
+    validated, resolution, keyed = keyed_load(catalog, items, hot_share, checkpoint, keep_dimensions=True)
     with_dims = resolution.dimensions(catalog)
     offers = off.upsert_offers(with_dims, keyed)
     changes = off.capture_changes(keyed, hot_bucket_seconds)
