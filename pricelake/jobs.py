@@ -316,9 +316,18 @@ def category_counts_all_stores(spark: SparkSession, folder: str):
 
 
 def product_match_candidates(spark: SparkSession, folder: str):
-    """Spelling variants among the products of the catalogue after loading the feed (nothing is written)."""
-    loaded = ing.plan_load(_catalog(spark, folder), _feed(spark, folder)).catalog
-    return an.product_match_candidates(loaded)
+    """Spelling variants among the products of the catalogue after loading the feed (nothing is written).
+
+    Only key resolution is needed: its added products extend the catalogue's,
+    and its resolved keys add the (product, store) pairs of new offers.
+    """
+    catalog = _catalog(spark, folder)
+    validated = ing.validated_feed(_feed(spark, folder)).checkpoint()
+    resolution = off.resolve_keys(catalog, cl.accepted_items(validated))
+    offered = catalog.store_products.select("product_id", "supermarket_id").unionByName(
+        resolution.keys.select("product_id", "supermarket_id")
+    )
+    return an.product_match_candidates(resolution.dimensions(catalog), offered)
 
 
 def stale_offers(spark: SparkSession, folder: str, days: int = 7):

@@ -325,14 +325,16 @@ def match_key(name: F.Column) -> F.Column:
     return F.when(folded != F.lit(""), folded).otherwise(name)
 
 
-def product_match_candidates(catalog: Catalog) -> DataFrame:
+def product_match_candidates(catalog: Catalog, offered: DataFrame | None = None) -> DataFrame:
     """Products of one category whose names agree once case, spacing and accents are folded.
 
     Offers are shared by stores only through an exact (name, category), so a
     product spelled differently by two feeds becomes two products. Each
     product of a group of two or more is one row, with the stores offering
     it; groups are counted with a keyed aggregate and joined back, so no
-    pairs are formed inside a group.
+    pairs are formed inside a group. ``offered`` gives the (product_id,
+    supermarket_id) pairs to report stores from; by default the catalogue's
+    offers.
     """
     products = catalog.products.select(
         "product_id", "name", "category_id", match_key(F.col("name")).alias("match_key")
@@ -347,7 +349,8 @@ def product_match_candidates(catalog: Catalog) -> DataFrame:
         groups, (products["match_key"] == groups["g_key"]) & products["category_id"].eqNullSafe(groups["g_cat"]), "inner"
     )
     sm = catalog.supermarkets.select(F.col("supermarket_id").alias("sm_id"), F.col("name").alias("store_name"))
-    offers = catalog.store_products.select(F.col("product_id").alias("o_pid"), "supermarket_id")
+    offered = catalog.store_products if offered is None else offered
+    offers = offered.select(F.col("product_id").alias("o_pid"), "supermarket_id")
     stores = (
         offers.join(sm, offers["supermarket_id"] == sm["sm_id"], "inner")
         .groupBy("o_pid")
