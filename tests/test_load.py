@@ -4,6 +4,7 @@ import tempfile
 from decimal import Decimal
 
 import pytest
+from pyspark.errors import AnalysisException
 
 from pricelake.catalog import TABLES
 from pricelake.operators.clean import clean_items, validate_items
@@ -129,7 +130,7 @@ def test_each_version_stores_only_its_own_history_rows(spark, scratch):
         catalog = read_catalog(spark, os.path.join(folder, str(n)))
         own = spark.read.parquet(os.path.join(folder, str(n), "product_availability_history.parquet"))
         assert own.count() == per_load[-1]
-    assert catalog.history_parts[1:] == tuple(
+    assert catalog.history_parts == tuple(
         os.path.join(folder, str(n), "product_availability_history.parquet") for n in range(3)
     )
     assert catalog.history.count() == sum(per_load) == 5
@@ -161,3 +162,21 @@ def test_catalog_round_trip_keeps_every_row_and_type(spark, scratch):
         table = empty.table(name)
         assert table.count() == 0
         assert [(f.name, f.dataType) for f in table.schema] == [(f.name, f.dataType) for f in CATALOG_SCHEMAS[name]]
+
+
+def test_a_removed_history_part_is_reported(spark, scratch):
+    rows = sequence_rows()
+    folder = tempfile.mkdtemp(prefix="versions-", dir=scratch)
+    catalog = read_catalog(spark, os.path.join(folder, "empty"))
+    assert catalog.history_parts == ()
+    for n, batch in enumerate([rows[:4], rows[4:]]):
+        result = plan_load(catalog, feed_frame(spark, batch))
+        write_catalog(result.catalog, os.path.join(folder, str(n)))
+        catalog = read_catalog(spark, os.path.join(folder, str(n)))
+    assert catalog.history_parts == tuple(
+        os.path.join(folder, str(n), "product_availability_history.parquet") for n in range(2)
+    )
+    moved = os.path.join(scratch, "moved-away")
+    os.rename(catalog.history_parts[0], moved)
+    with pytest.raises(AnalysisException):
+        read_catalog(spark, os.path.join(folder, "1"))
