@@ -11,7 +11,6 @@ Rows are dealt into shards, each with an index of its own; every query visits ea
 from __future__ import annotations
 
 import math
-from functools import cache
 
 import numpy as np
 import pyarrow as pa
@@ -23,17 +22,17 @@ SEGMENT = 16
 SHARD_ROWS, BLOCK_QUERIES = 1 << 15, 1 << 15
 
 
-@cache
-def _ring(radius: int) -> np.ndarray:
-    """All 16-bit masks with ``radius`` bits set."""
+def _rings() -> list[np.ndarray]:
+    """For each number of bits, all 16-bit masks with so many bits set."""
     masks = np.arange(1 << SEGMENT, dtype=np.uint32)
-    return masks[np.bitwise_count(masks) == radius].astype(np.uint16)
+    return [masks[np.bitwise_count(masks) == n].astype(np.uint16) for n in range(SEGMENT + 1)]
 
 
 class SegmentIndex:
     """Codes (rows of 16-bit segments) with one lookup table per segment."""
 
     def __init__(self, codes: np.ndarray, ids: np.ndarray):
+        self.rings = _rings()
         order = np.argsort(ids, kind="stable")
         self.codes, self.ids = codes[order], ids[order]
         self.rows = [np.argsort(column, kind="stable") for column in self.codes.T]
@@ -48,7 +47,7 @@ class SegmentIndex:
         near, distances = np.zeros(0, np.int64), np.zeros(0, np.int64)
         for radius in range(SEGMENT + 1):
             for segment in range(segments):
-                values = _ring(radius) ^ code[segment]
+                values = self.rings[radius] ^ code[segment]
                 first, last = self.starts[segment][values], self.starts[segment][values.astype(np.int64) + 1]
                 sizes = last - first
                 filled = sizes > 0

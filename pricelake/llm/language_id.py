@@ -9,7 +9,6 @@ documents kept out of training, and texts less certain than nearly all of those
 from __future__ import annotations
 
 from dataclasses import dataclass
-from functools import cache
 
 import numpy as np
 from pyspark.sql import DataFrame
@@ -24,10 +23,16 @@ UNKNOWN = "und"
 WINDOW = 1 << 20
 
 
-@cache
-def _letters() -> np.ndarray:
-    """Whether each code point is a letter."""
-    return np.fromiter((chr(c).isalpha() for c in range(0x110000)), bool, 0x110000)
+#: Whether each code point is a letter, as far as texts have needed it.
+_LETTERS = [np.zeros(0, bool)]
+
+
+def _only_letters(codes: np.ndarray) -> np.ndarray:
+    """``codes`` with all but letters set to 0."""
+    top = int(codes.max(initial=0)) + 1
+    if top > len(_LETTERS[0]):
+        _LETTERS[0] = np.fromiter((chr(c).isalpha() for c in range(top)), bool, top)
+    return np.where(_LETTERS[0][codes], codes, 0)
 
 
 def subword_counts(text: str | None) -> np.ndarray | None:
@@ -37,7 +42,7 @@ def subword_counts(text: str | None) -> np.ndarray | None:
     any_letter = False
     for start in range(0, len(codes), WINDOW):
         part = codes[max(0, start - 2) : start + WINDOW]
-        part = np.pad(np.where(_letters()[part], part, 0), 1)  # other characters count as word edges
+        part = np.pad(_only_letters(part), 1)  # other characters count as word edges
         any_letter |= bool(part.any())
         one = part * np.uint32(0x9E3779B1)
         two = (one[:-1] ^ part[1:]) * np.uint32(0x85EBCA6B)
