@@ -11,8 +11,10 @@ from __future__ import annotations
 
 import hashlib
 import json
+import os
 import re
 from collections.abc import Iterable
+from itertools import chain
 
 import numpy as np
 from pyspark.sql import DataFrame
@@ -47,11 +49,14 @@ class BpeEncoder:
     def encode(self, texts: Iterable[str | None]) -> list[np.ndarray]:
         """Token ids per text as little-endian unsigned 32-bit integers; NULL counts as empty."""
         cut = [[t] if RARE_SPACE.search(t) else PIECES.findall(t) for t in (t or "" for t in texts)]
-        new = list(dict.fromkeys(p for pieces in cut for p in pieces if p not in self.seen))
+        every = set(chain.from_iterable(cut))
+        new = [p for p in every if p not in self.seen]
         if len(self.seen) + len(new) > REMEMBERED:
             self.seen = {}
-            new = list({p for pieces in cut for p in pieces})
+            new = list(every)
         short = [p for p in new if len(p) <= self.long_piece or RARE_SPACE.search(p)]
+        # Spark already keeps every core busy with tasks; more threads would only compete.
+        os.environ["TOKENIZERS_PARALLELISM"] = "false"
         for piece, found in zip(short, self.tokenizer.encode_batch_fast(short, add_special_tokens=False), strict=True):
             self.seen[piece] = np.array(found.ids, "<u4").tobytes()
         for piece in new:
@@ -61,6 +66,7 @@ class BpeEncoder:
 
     def encode_unsplit(self, text: str) -> list[int]:
         """Ids of a text without inner white space, by tree concatenation of its long pre-tokens."""
+        os.environ["TOKENIZERS_PARALLELISM"] = "true"  # one such text can outweigh all others of a task
         ids: list[int] = []
         for part in self.specials.split(text) if self.specials else [text]:
             special = self.tokenizer.token_to_id(part) if self.specials and self.specials.fullmatch(part) else None
