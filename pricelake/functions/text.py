@@ -2,6 +2,7 @@
 
 from __future__ import annotations
 
+import json
 import unicodedata
 
 from pyspark.sql import Column
@@ -64,9 +65,23 @@ def _ascii_folding_tables(limit: int = 0x2500):
 
 _FOLD_FROM, _FOLD_TO, _FOLD_MULTI = _ascii_folding_tables()
 
+# Ligatures, full-width letters and the like stand above the tables' limit and are rare, so they are looked up one by one.
+_FOLD_RARE = json.dumps({
+    chr(cp): folded
+    for cp in range(0x2500, 0x110000)
+    if (folded := "".join(c for c in unicodedata.normalize("NFKD", chr(cp)) if ord(c) < 128))
+})
+
+
+def _fold_rare(text: Column) -> Column:
+    known = F.from_json(F.lit(_FOLD_RARE), "map<string,string>")
+    folded = F.transform(F.regexp_extract_all(text, F.lit("(?s)(.)")), lambda c: F.coalesce(F.try_element_at(known, c), c))
+    return F.when(text.rlike(r"[\x{2500}-\x{10FFFF}]"), F.array_join(folded, "")).otherwise(text)
+
 
 def ascii_fold(text: Column) -> Column:
     """NFKD decomposition with non-ASCII characters dropped."""
+    text = _fold_rare(text)
     for ch, rep in _FOLD_MULTI.items():
         text = F.replace(text, F.lit(ch), F.lit(rep))
     folded = F.translate(text, _FOLD_FROM, _FOLD_TO)

@@ -72,8 +72,9 @@ def price_drops(catalog: Catalog, min_drop: float = 0.10) -> DataFrame:
 def price_quantiles_by_category(catalog: Catalog, accuracy: int = 10000) -> DataFrame:
     """Exact offer count and approximate median and 90th percentile price per category."""
     cats = catalog.categories.select(F.col("category_id").alias("c_id"), F.col("name").alias("category"))
-    df = priced_offers(catalog).filter(F.col("price").isNotNull())
-    df = df.join(cats, df["p_cat"] == cats["c_id"], "inner")
+    products = catalog.products.select(F.col("product_id").alias("p_id"), F.col("category_id").alias("p_cat"))
+    offers = catalog.store_products.filter(F.col("price").isNotNull())
+    df = offers.join(products, offers["product_id"] == products["p_id"]).join(cats, F.col("p_cat") == cats["c_id"])
     q = F.percentile_approx("price", [0.5, 0.9], accuracy)
     out = df.groupBy("c_id", "category").agg(F.count(F.lit(1)).alias("offer_count"), q.alias("q"))
     return out.select(

@@ -1,6 +1,8 @@
+import unicodedata
 from decimal import Decimal
 
 import pytest
+from pyspark.sql import functions as F
 
 from pricelake.operators.clean import clean_items, validate_items
 from tests.rows import feed_frame, feed_row
@@ -79,3 +81,19 @@ def test_validation_reasons_in_order(spark):
         1: "missing_name", 2: "missing_name", 3: None, 4: "overflow", 5: "negative_price",
         6: "negative_unit_price", 7: "bad_unit_quantity", 8: "missing_name", 9: None,
     }
+
+
+def test_folding_covers_all_of_unicode(spark):
+    from pricelake.functions.text import ascii_fold
+
+    texts = ["ﬁsk", "Ａbc １", "𝐌jölk ½", "plain", "日本", None]
+    df = spark.createDataFrame([(t,) for t in texts], "t string").select("t", ascii_fold(F.col("t")).alias("f"))
+    expected = {t: t and "".join(c for c in unicodedata.normalize("NFKD", t) if ord(c) < 128) for t in texts}
+    assert {r.t: r.f for r in df.collect()} == expected
+
+
+def test_amount_with_line_break_is_no_number(spark):
+    from pricelake.functions.amounts import parse_amount
+
+    df = spark.createDataFrame([("12.5\n",), ("12.5",)], "t string").select(parse_amount(F.col("t"), 2).alias("v"))
+    assert [r.v for r in df.collect()].count(None) == 1

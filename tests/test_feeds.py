@@ -33,7 +33,7 @@ AXFOOD_DETAIL = {"code": "7_ST", "priceValue": 49.9,
                  "nutrientHeaders": [{"nutrientDetails": [{"nutrientTypeCode": "fett", "measurementUnitCode": "g",
                                                            "quantityContained": "28"}]}]}
 ICA_STATE = {"data": {"products": {"catalogue": {"data": {
-    "categories": [{"id": "c2", "name": "Grädde"}], "productGroups": [{"products": ["p1", "p2"]}],
+    "categories": [{"id": "c2", "name": "Grädde"}], "productGroups": [{"products": ["p1", "p2", "p3", {"id": "p4"}, 5]}],
     "nextPageToken": "t2"}}}}}
 ICA_BATCH = {"products": [
     {"productId": "p1", "retailerProductId": "900", "name": "Crème Fraiche", "available": True,
@@ -128,7 +128,7 @@ def test_ica_state_batch_and_pending(spark):
     assert (it.price, it.unit_price, it.currency, it.category, it.subcategory) == (
         "21.50", "107.50", "SEK", "Mejeri", "Mejeri")
     assert it.url.endswith("/creme-fraiche/900")
-    assert [(p.product_id, p.batch) for p in ica.ica_pending_products(df).collect()] == [("p2", 0)]
+    assert [(p.product_id, p.batch) for p in ica.ica_pending_products(df).collect()] == [("p3", 0)]
     tree = {r.category_id: r.path for r in audit.category_tree(df).collect()}
     assert tree == {"c1": "mejeri", "c2": "mejeri/gradde"}
     assert [(m.listing, m.next_token) for m in audit.missing_pages(df).collect()] == [("c1", "t2")]
@@ -190,3 +190,23 @@ def test_category_tree_takes_the_shortest_route_and_ends_cycles(spark):
         "a/b/d": ("a/b", "a/b/d", ["a", "a/b", "a/b/d"], 2),
         "a/x": ("a/c", "a/x", ["a", "a/c", "a/x"], 2),
     }
+
+
+def test_mathem_subcategories_from_all_places(spark):
+    data = {
+        "blocks": [
+            {"component": "page-header", "chipGroups": [{"chips": [
+                {"title": "Old", "target": {"uri": "/se/categories/1-frukt/2-bär/?x=1"}},
+                {"title": "Frukt", "target": {"uri": "/se/categories/1-frukt/"}}, {"title": "Other", "target": {"uri": "/se/x/"}}]}]},
+            {"component": "banner", "chipGroups": [{"chips": [{"title": "No", "target": {"uri": "/se/categories/9-no/"}}]}]},
+        ],
+        "sections": [{"title": "Bär", "uri": "/se/categories/1-frukt/2-bär/?x=1"}, {"uri": "/se/categories/7-rot/"}],
+        "pages": [{"sections": [{"title": "Äpple", "uri": "/se/categories/1-frukt/3-äpple/"}]}, {}],
+    }
+    body = {"pageProps": {"dehydratedState": {"queries": [{"state": {"data": []}}, {"state": {"data": data}}]}}}
+    found = mathem.mathem_subcategories(frame(spark, [capture(1, "mathem", "category", body, {"category": "1-frukt"})]))
+    assert {tuple(r) for r in found.collect()} == {
+        ("1-frukt", "/se/categories/1-frukt/2-bär/?x=1", "2-bär", "Bär"),
+        ("1-frukt", "/se/categories/7-rot/", "7-rot", "7-rot"),
+        ("1-frukt", "/se/categories/1-frukt/3-äpple/", "3-äpple", "Äpple"),
+    }
