@@ -236,31 +236,30 @@ def purge_entities(catalog: Catalog, table: str, keys: list) -> PurgeResult:
     return PurgeResult(catalog.with_tables(**new_tables), report)
 
 
-CATEGORY_WALK_SQL = """
-WITH RECURSIVE walk (category_id, node_id, parent_id, depth, path, visited) AS (
-  SELECT category_id, category_id, parent_category_id, 0, name, array(category_id)
-  FROM {categories}
-  UNION ALL
-  SELECT w.category_id, c.category_id, c.parent_category_id, w.depth + 1,
-         concat(c.name, ' > ', w.path), array_append(w.visited, c.category_id)
-  FROM walk w JOIN {categories} c ON w.parent_id = c.category_id
-  WHERE NOT array_contains(w.visited, c.category_id)
-)
-SELECT category_id, node_id, parent_id, depth, path, visited FROM walk
-"""
-
-
 def category_ancestry(catalog: Catalog) -> DataFrame:
     """Each category's chain of ancestors to a root, ending at a root, a dangling parent or a cycle.
 
-    A recursive CTE walks one parent step per level; a step never revisits an
-    id already on the chain, so cycles end the walk.
+    Each round takes every unfinished chain one parent further, until none can go on, so depth has no limit. A chain
+    never takes in a category twice, so cycles end it. There is one row per category throughout.
     """
-    spark = catalog.categories.sparkSession
-    cats = catalog.categories.select("category_id", "name", "parent_category_id").dropDuplicates(["category_id"])
-    view = "pricelake_category_walk_input"
-    cats.createOrReplaceTempView(view)
-    walk = spark.sql(CATEGORY_WALK_SQL.format(categories=view))
+    cats = catalog.categories.select("category_id", "name", "parent_category_id").dropDuplicates(["category_id"]).checkpoint()
+    walk = cats.select(
+        "category_id", F.col("category_id").alias("node_id"), F.col("parent_category_id").alias("parent_id"),
+        F.lit(0).alias("depth"), F.col("name").alias("path"), F.array("category_id").alias("visited"),
+    )
+    up = cats.select(F.col("category_id").alias("up_id"), F.col("name").alias("up_name"), F.col("parent_category_id").alias("up_parent"))
+    finished = None
+    while not walk.isEmpty():
+        further = (F.col("parent_id") == F.col("up_id")) & ~F.array_contains("visited", F.col("up_id"))
+        step = walk.join(up, further, "left").checkpoint()
+        ended = step.filter("up_id is null").select(*walk.columns)
+        finished = ended if finished is None else finished.unionByName(ended)
+        walk = step.filter("up_id is not null").select(
+            "category_id", F.col("up_id").alias("node_id"), F.col("up_parent").alias("parent_id"),
+            (F.col("depth") + 1).alias("depth"), F.concat("up_name", F.lit(" > "), "path").alias("path"),
+            F.array_append("visited", F.col("up_id")).alias("visited"),
+        )
+    walk = walk if finished is None else finished
     last = walk.groupBy("category_id").agg(
         F.max_by(F.struct("node_id", "parent_id", "depth", "path", "visited"), "depth").alias("w")
     )

@@ -3,6 +3,7 @@ from decimal import Decimal
 
 import pytest
 
+from pricelake.operators.maintenance import category_ancestry
 from pricelake.plans import queries as q
 from tests.seed import NOW, seed_catalog
 
@@ -17,79 +18,74 @@ def pairs(df, *cols):
 
 
 def test_search_cheapest_first_with_categories(catalog):
-    rows = q.search_products(catalog, "juice").collect()
+    rows = q.search_products(catalog, "loaf").collect()
     assert [(r.store_name, r.price) for r in rows] == [
-        ("willys", Decimal("25.50")), ("coop", Decimal("27.99")), ("ica", Decimal("29.99"))
+        ("syd", Decimal("28.40")), ("norr", Decimal("31.00")), ("ost", Decimal("33.25")), ("syd", Decimal("36.10"))
     ]
-    assert {(r.category, r.parent_category) for r in rows} == {("Juices", "Beverages")}
+    assert {(r.category, r.parent_category) for r in rows} == {("Bread", "Bakery")}
 
 
 def test_search_store_is_case_insensitive(catalog):
-    assert pairs(q.search_products(catalog, "MILK", "ICA"), "store_name", "price") == [("ica", Decimal("15.99"))]
+    assert pairs(q.search_products(catalog, "LINGON", "NORR"), "store_name", "price") == [("norr", Decimal("44.50"))]
 
 
 def test_search_wildcards_and_empty_keyword(catalog):
-    assert len(q.search_products(catalog, "", limit=100).collect()) == 16
-    assert pairs(q.search_products(catalog, "wh_le%milk", "willys"), "store_name") == [("willys",)]
-    assert q.search_products(catalog, "nothing-like-this").count() == 0
+    assert len(q.search_products(catalog, "", limit=100).collect()) == 13
+    assert pairs(q.search_products(catalog, "sp_gh%ti", "syd"), "store_name") == [("syd",)]
+    assert q.search_products(catalog, "no such thing").count() == 0
 
 
 def test_compare_prices(catalog):
-    rows = q.compare_prices(catalog, "milk").collect()
-    assert [(r.store_name, r.price, r.unit_abbrev) for r in rows] == [
-        ("willys", Decimal("14.50"), "l"), ("ica", Decimal("15.99"), "l"), ("coop", Decimal("16.50"), "l")
+    assert pairs(q.compare_prices(catalog, "lingon"), "store_name", "price", "unit_abbrev") == [
+        ("syd", Decimal("41.00"), "g"), ("norr", Decimal("44.50"), "g"), ("ost", Decimal("46.90"), "g")
     ]
 
 
 def test_cheapest_two(catalog):
     assert pairs(q.get_cheapest(catalog, "", 2), "product_name", "store_name", "price") == [
-        ("Carrots", "coop", Decimal("11.50")), ("Carrots", "ica", Decimal("12.99"))
+        ("Cinnamon Bun", "ost", Decimal("9.75")), ("Cinnamon Bun", "norr", Decimal("12.00"))
     ]
 
 
-def test_categories(catalog):
+def test_categories_by_size_then_name(catalog):
     assert pairs(q.get_categories(catalog), "category", "product_count") == [
-        ("Fruits", 2), ("Vegetables", 2), ("Cheese", 1), ("Coffee & Tea", 1), ("Juices", 1), ("Milk", 1)
+        ("Bread", 2), ("Berries", 1), ("Buns", 1), ("Fish", 1), ("Pasta", 1)
     ]
-
-
-def test_categories_by_store(catalog):
-    assert pairs(q.get_categories_by_store(catalog, "coop"), "category", "product_count") == [
-        ("Vegetables", 2), ("Juices", 1), ("Milk", 1)
+    assert pairs(q.get_categories_by_store(catalog, "syd"), "category", "product_count") == [
+        ("Bread", 2), ("Berries", 1), ("Pasta", 1)
     ]
-    assert q.get_categories_by_store(catalog, "nowhere").count() == 0
+    assert q.get_categories_by_store(catalog, "west").count() == 0
 
 
-def test_products_in_category_uses_own_category_only(catalog):
-    assert pairs(q.get_products_in_category(catalog, "fruit"), "product_name", "price") == [
-        ("Banana", Decimal("19.99")), ("Organic Apples", Decimal("32.99")), ("Organic Apples", Decimal("35.50"))
+def test_products_in_category_leaves_out_child_categories(catalog):
+    assert pairs(q.get_products_in_category(catalog, "fish"), "product_name", "price") == [
+        ("Cod Fillet", Decimal("119.00")), ("Cod Fillet", Decimal("125.50"))
     ]
-    assert q.get_products_in_category(catalog, "dairy").count() == 0
+    assert q.get_products_in_category(catalog, "frozen").count() == 0
 
 
 def test_product_details(catalog):
-    rows = q.get_product_details(catalog, "milk").collect()
-    assert [r.store_name for r in rows] == ["coop", "ica", "willys"]
-    assert {(r.unit_name, r.quantity_type, r.availability) for r in rows} == {("litre", "volume", "available")}
+    assert pairs(q.get_product_details(catalog, "lingon"), "store_name", "unit_name", "quantity_type", "availability") == [
+        (store, "gram", "bag", "in store") for store in ("norr", "ost", "syd")
+    ]
 
 
-def test_nutrition(catalog):
-    assert q.get_nutrition(catalog, "juice").count() == 3
-    assert q.get_nutrition(catalog, "coffee").count() == 0
+def test_nutrition_only_where_known(catalog):
+    assert q.get_nutrition(catalog, "loaf").count() == 3
+    assert q.get_nutrition(catalog, "spaghetti").count() == 0
 
 
 def test_list_supermarkets(catalog):
-    assert pairs(q.list_supermarkets(catalog), "store_name", "product_count") == [
-        ("coop", 4), ("ica", 6), ("willys", 6)
-    ]
+    assert pairs(q.list_supermarkets(catalog), "store_name", "product_count") == [("norr", 5), ("ost", 4), ("syd", 4)]
 
 
 def test_price_history_window(catalog):
-    rows = q.get_price_history(catalog, "juice", as_of=NOW.replace(tzinfo=dt.timezone.utc)).collect()
+    now = NOW.replace(tzinfo=dt.timezone.utc)
+    rows = q.get_price_history(catalog, "loaf", as_of=now).collect()
     assert sorted((r.store_name, r.price, r.current_price) for r in rows) == [
-        ("ica", Decimal("31.99"), Decimal("29.99")), ("willys", Decimal("26.50"), Decimal("25.50"))
+        ("norr", Decimal("34.00"), Decimal("31.00")), ("ost", Decimal("30.00"), Decimal("33.25"))
     ]
-    assert q.get_price_history(catalog, "juice", days=10, as_of=NOW.replace(tzinfo=dt.timezone.utc)).count() == 0
+    assert q.get_price_history(catalog, "loaf", days=9, as_of=now).count() == 0
 
 
 def test_execute_query_parameters(catalog):
@@ -97,3 +93,14 @@ def test_execute_query_parameters(catalog):
     assert q.execute_query(catalog, "SELECT ? AS value", [7]).first().value == 7
     with pytest.raises(TypeError):
         q.execute_query(catalog, "SELECT 1", "42")
+
+
+def test_category_chains_of_any_depth(spark, catalog):
+    rows = [(i, f"c{i}", i - 1 if i else None) for i in range(103)] + [(500, "a", 501), (501, "b", 500), (600, "lost", 999)]
+    cats = spark.createDataFrame(rows, "category_id bigint, name string, parent_category_id bigint")
+    found = {r.category_id: r for r in category_ancestry(catalog.with_tables(categories=cats)).collect()}
+    assert len(found) == len(rows)
+    deepest = found[102]
+    assert (deepest.root_id, deepest.depth, deepest.end_reason) == (0, 102, "root")
+    assert deepest.path == " > ".join(f"c{i}" for i in range(103))
+    assert (found[500].end_reason, found[600].end_reason) == ("cycle", "dangling")
