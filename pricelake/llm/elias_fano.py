@@ -15,7 +15,7 @@ import struct
 import numpy as np
 
 SAMPLE = 256
-_HEAD = struct.Struct("<QBQ")
+_HEAD = "<QBQ"
 
 
 def encode(values: np.ndarray) -> bytes:
@@ -31,15 +31,15 @@ def encode(values: np.ndarray) -> bytes:
     high = np.packbits(bits, bitorder="little").tobytes()
     low = ((values[:, None] >> np.arange(width, dtype=np.uint64)) & np.uint64(1)).astype(np.uint8)
     samples = ones[::SAMPLE].astype("<u4").tobytes()
-    return _HEAD.pack(count, width, len(high)) + samples + high + np.packbits(low.ravel(), bitorder="little").tobytes()
+    return struct.pack(_HEAD, count, width, len(high)) + samples + high + np.packbits(low.ravel(), bitorder="little").tobytes()
 
 
 class EliasFano:
     """Reads an encoded sequence."""
 
     def __init__(self, data: bytes):
-        self.count, self.width, length = _HEAD.unpack_from(data)
-        start = _HEAD.size
+        self.count, self.width, length = struct.unpack_from(_HEAD, data)
+        start = struct.calcsize(_HEAD)
         sampled = -(-self.count // SAMPLE)
         self.samples = np.frombuffer(data, "<u4", sampled, start)
         start += 4 * sampled
