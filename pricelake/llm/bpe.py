@@ -29,8 +29,8 @@ PIECES = re.compile("[ \n]*[^ \n]+|[ \n]+")
 LONG_PIECE, LEAF = 4096, 1024
 #: Tokens that must agree on each side of a re-encoded window.
 AGREE = 4
-#: Encoded pieces remembered per task.
-REMEMBERED = 400_000
+#: Encoded pieces remembered per task before those not met again are forgotten.
+REMEMBERED = 500_000
 
 
 class BpeEncoder:
@@ -44,6 +44,7 @@ class BpeEncoder:
         added = [re.escape(t.content) for t in self.tokenizer.get_added_tokens_decoder().values()]
         self.specials = re.compile("(" + "|".join(sorted(added, key=len, reverse=True)) + ")") if added else None
         self.seen: dict[str, bytes] = {}
+        self.older: dict[str, bytes] = {}
         self.inner = self.last = None
 
     def encode(self, texts: Iterable[str | None]) -> list[np.ndarray]:
@@ -52,8 +53,11 @@ class BpeEncoder:
         every = set(chain.from_iterable(cut))
         new = [p for p in every if p not in self.seen]
         if len(self.seen) + len(new) > REMEMBERED:
-            self.seen = {}
+            self.older, self.seen = self.seen, {}
             new = list(every)
+        if self.older:
+            self.seen.update((p, self.older[p]) for p in new if p in self.older)
+            new = [p for p in new if p not in self.seen]
         short = [p for p in new if len(p) <= self.long_piece or RARE_SPACE.search(p)]
         # Spark already keeps every core busy with tasks; more threads would only compete.
         os.environ["TOKENIZERS_PARALLELISM"] = "false"
