@@ -180,7 +180,7 @@ def test_category_tree_takes_the_shortest_route_and_ends_cycles(spark):
         listing(2, "a/b", ["a/b/d"]),
         listing(3, "a/b/d", ["a/x", "a/b"]),  # a/x again, one step longer; a/b closes a cycle
         listing(4, "a/c", ["a/x", "a"]),  # back to the root
-        listing(5, "q/r", ["q/r/s"]),  # no root above it, so not reachable
+        listing(5, "q/r", ["q/r/s"]),  # its first segment is a root, though it has no listing
     ])
     got = {r.category_id: (r.parent_id, r.path, list(r.chain), r.depth) for r in audit.category_tree(df).collect()}
     assert got == {
@@ -189,9 +189,25 @@ def test_category_tree_takes_the_shortest_route_and_ends_cycles(spark):
         "a/c": ("a", "a/c", ["a", "a/c"], 1),
         "a/b/d": ("a/b", "a/b/d", ["a", "a/b", "a/b/d"], 2),
         "a/x": ("a/c", "a/x", ["a", "a/c", "a/x"], 2),
+        "q": (None, "q", ["q"], 0),
+        "q/r": ("q", "q/r", ["q", "q/r"], 1),
+        "q/r/s": ("q/r", "q/r/s", ["q", "q/r", "q/r/s"], 2),
     }
 
 
+def test_routes_do_not_multiply_and_ties_take_the_smallest_path(spark):
+    """Two categories on each of 20 levels have a million routes; ``m`` sorts before ``m-n``, but ``m-n/z`` before ``m/z``."""
+    roots = spark.createDataFrame([("s", "0a", "0a"), ("t", "r", "r")], "store string, id string, path string")
+    links = [("s", f"{i}{a}", f"{i + 1}{b}", None, b) for i in range(20) for a in "ab" for b in "ab"]
+    links += [("t", "r", "x", "m", ""), ("t", "r", "y", "m-n", ""), ("t", "x", "j", "m", ""), ("t", "y", "j", "m-n", ""), ("t", "j", "z", None, "z")]
+    edges = spark.createDataFrame(links, "store string, parent_id string, child_id string, fixed_path string, suffix string")
+    got = {(r.store, r.id): r for r in audit.shortest_routes(roots, edges).collect()}
+    assert len(got) == 41 + 5
+    assert got["s", "20b"].path == "0a" + "/a" * 19 + "/b"
+    assert (got["t", "j"].path, got["t", "j"].parent_id) == ("m", "x")
+    assert (got["t", "z"].path, got["t", "z"].chain) == ("m-n/z", ["r", "y", "j", "z"])
+
+
 def test_mathem_subcategories_from_all_places(spark):
     data = {
         "blocks": [
