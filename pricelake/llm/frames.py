@@ -2,7 +2,10 @@
 
 from __future__ import annotations
 
-from collections.abc import Callable, Iterator
+import sys
+import types
+from collections.abc import Callable, Hashable, Iterator
+from typing import Any
 
 import pyarrow as pa
 from pyspark.sql import DataFrame, SparkSession
@@ -15,6 +18,20 @@ from pricelake.session import run_folder
 ROWS_AT_ONCE = 512
 
 
+def kept_between_tasks(key: Hashable, make: Callable[[], Any]) -> Any:
+    """What ``make`` returns, made once per Python worker and reused by its later tasks that ask for the same ``key``.
+
+    Only the last such value is kept. It hangs on a module of its own, as this code arrives anew with every task.
+    """
+    name = "pricelake_kept_between_tasks"
+    holder = sys.modules.setdefault(name, types.ModuleType(name))
+    if getattr(holder, "key", None) != key:
+        holder.key = holder.value = None
+        holder.value = make()
+        holder.key = key
+    return holder.value
+
+
 def add_text_columns(
     df: DataFrame, column: str, make: Callable[[], Callable[[list], list[list]]], added: str, keep: list[str]
 ) -> DataFrame:

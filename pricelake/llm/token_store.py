@@ -22,7 +22,7 @@ from pyspark import TaskContext
 from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
-from pricelake.llm.bpe import BpeEncoder
+from pricelake.llm.bpe import shared_encoder
 from pricelake.llm.elias_fano import EliasFano, encode
 
 STORE = (
@@ -40,7 +40,7 @@ def write_tokens(docs: DataFrame, path: str, tokenizer_path: str, end_id: int, b
     """
 
     def pack(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        encoder = BpeEncoder(tokenizer_path)
+        encoder = shared_encoder(tokenizer_path)
         width = 2 if max(end_id, encoder.tokenizer.get_vocab_size(with_added_tokens=True)) < 1 << 16 else 4
         part, block, start = TaskContext.get().partitionId(), 0, 0
         held: list[bytes] = []

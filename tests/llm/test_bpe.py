@@ -7,7 +7,7 @@ import random
 import pytest
 from tokenizers import Tokenizer
 
-from pricelake.llm.bpe import BpeEncoder, decode_documents, encode_documents, encoding_digests
+from pricelake.llm.bpe import PLAIN_WORD, BpeEncoder, decode_documents, encode_documents, encoding_digests
 
 FILES = ["word_bpe_49k.json", "byte_bpe_50k.json"]
 
@@ -36,6 +36,19 @@ def test_ids_equal_the_library(name):
         assert ids.tolist() == library.encode(text, add_special_tokens=False).ids, text[:60]
 
 
+@pytest.mark.parametrize("name", FILES)
+def test_joined_words_equal_the_library(name):
+    """Made-up words over every letter and mark that may be joined for the merge model."""
+    library, encoder, rng = Tokenizer.from_file(tokenizer_path(name)), BpeEncoder(tokenizer_path(name)), random.Random(7)
+    letters = [c for c in map(chr, range(65, 0x250)) if PLAIN_WORD.fullmatch(" " + c)]
+    marks = [c for c in map(chr, range(33, 127)) if not c.isalpha() and PLAIN_WORD.fullmatch(" a" + c)]
+    word = lambda: "".join(rng.choices(letters if rng.random() < 0.5 else "etaoinshr", k=rng.randint(1, 9)))
+    words = [rng.choice(" \n") + word() + "".join(rng.choices(marks, k=rng.choice([0, 0, 1, 3]))) for _ in range(20_000)]
+    assert encoder.joins_words and all(map(PLAIN_WORD.fullmatch, words))
+    text = "".join(words)
+    assert encoder.encode([text])[0].tolist() == library.encode(text, add_special_tokens=False).ids
+
+
 def test_documents_keep_nulls_and_repeats(spark):
     path = tokenizer_path(FILES[0])
     rows = [(1, None, "x"), (1, None, "x"), (None, "Hello  World", "y"), (3, "", None), (4, "long" * 3000, None)]
