@@ -81,7 +81,8 @@ def duplicate_deliveries(spark: SparkSession, folder: str) -> DataFrame:
 
 
 def _accepted(spark, folder):
-    return cl.accepted_items(ing.validated_feed(_feed(spark, folder)))
+    """Accepted items with repeats, which change neither distinct names nor earliest times."""
+    return cl.accepted_items(ing.validated_feed(_feed(spark, folder), dedup=False))
 
 
 def load_supermarkets(spark: SparkSession, folder: str) -> DataFrame:
@@ -139,10 +140,10 @@ def late_items(spark: SparkSession, folder: str) -> DataFrame:
 
 def upsert_offers(spark: SparkSession, folder: str) -> DataFrame:
     """Apply the feed to the offers; the new offer table is written as a new version."""
-    result = ing.plan_load(_catalog(spark, folder), _feed(spark, folder))
+    loaded = ing.load_offers(_catalog(spark, folder), _feed(spark, folder))
     out = run_folder(spark, "offers")
-    write_table(result.catalog.store_products, out, "store_products")
-    written = result.catalog.with_tables(store_products=tb.read_table(spark, out, "store_products"))
+    write_table(loaded.store_products, out, "store_products")
+    written = loaded.with_tables(store_products=tb.read_table(spark, out, "store_products"))
     return off.named_offers(written).drop("store_product_id")
 
 

@@ -8,6 +8,8 @@ anti, semi and left joins.
 from __future__ import annotations
 
 from dataclasses import dataclass
+from functools import reduce
+from operator import or_
 
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
@@ -64,10 +66,22 @@ FOREIGN_KEYS = {
 CHECKS = {"store_products": [("price", "< 0"), ("unit_price", "< 0"), ("unit_quantity", "<= 0")]}
 
 
-def _violations(table: str, rule: str, rows: DataFrame) -> DataFrame:
-    return rows.agg(F.count(F.lit(1)).alias("violations")).select(
-        F.lit(table).alias("table_name"), F.lit(rule).alias("rule"), "violations"
-    )
+def _row_rules(catalog: Catalog, table: str) -> DataFrame:
+    """Violations of all rules that each row of ``table`` breaks or keeps by itself, counted in one pass.
+
+    References are looked up by left joins with distinct keys, which leave the number of rows as it is.
+    """
+    df = catalog.table(table)
+    rules = {"not_null": reduce(or_, [F.col(c).isNull() for c in NOT_NULL[table]])}
+    for col, op in CHECKS.get(table, []):
+        rules[f"check_{col}"] = F.expr(f"{col} {op}")
+    for col, target in FOREIGN_KEYS.get(table, []):
+        found = f"__{col}_found"
+        keys = catalog.table(target).select(F.col(PRIMARY_KEYS[target]).alias(found)).distinct()
+        df = df.join(keys, F.col(col) == F.col(found), "left")
+        rules[f"fk_{col}"] = F.col(col).isNotNull() & F.col(found).isNull()
+    counts = df.agg(*[F.count_if(broken).alias(rule) for rule, broken in rules.items()])
+    return counts.unpivot([], list(rules), "rule", "violations").select(F.lit(table).alias("table_name"), "rule", "violations")
 
 
 def _shared_key_rows(df: DataFrame, columns: list[str]) -> DataFrame:
@@ -93,23 +107,7 @@ def audit_catalog(catalog: Catalog) -> DataFrame:
             parts.append(shared.agg(F.coalesce(F.sum("n"), F.lit(0)).alias("violations")).select(
                 F.lit(table).alias("table_name"), F.lit(rule).alias("rule"), "violations"
             ))
-    for table, cols in NOT_NULL.items():
-        df = catalog.table(table)
-        cond = None
-        for c in cols:
-            cond = F.col(c).isNull() if cond is None else cond | F.col(c).isNull()
-        parts.append(_violations(table, "not_null", df.filter(cond)))
-    for table, refs in FOREIGN_KEYS.items():
-        df = catalog.table(table)
-        for col, target in refs:
-            pk = PRIMARY_KEYS[target]
-            keys = catalog.table(target).select(F.col(pk).alias("__t")).distinct()
-            orphans = df.filter(F.col(col).isNotNull()).join(keys, F.col(col) == keys["__t"], "left_anti")
-            parts.append(_violations(table, f"fk_{col}", orphans))
-    for table, checks in CHECKS.items():
-        df = catalog.table(table)
-        for col, op in checks:
-            parts.append(_violations(table, f"check_{col}", df.filter(f"{col} {op}")))
+    parts += [_row_rules(catalog, table) for table in NOT_NULL]
     out = parts[0]
     for p in parts[1:]:
         out = out.unionByName(p)

@@ -19,7 +19,7 @@ from pricelake.catalog import Catalog
 from pricelake.operators import offers as off
 from pricelake.operators.clean import accepted_items, clean_items, rejected_items, validate_items
 from pricelake.operators.skew import DEFAULT_HOT_SHARE
-from pricelake.sources.catalog_io import read_catalog, write_catalog
+from pricelake.sources.catalog_io import write_catalog
 
 COUNT_COLUMNS = ("store", "items", "rejected", "stale", "applied", "new_offers", "changed_offers", "history_rows")
 
@@ -73,6 +73,13 @@ def keyed_load(
     return validated, resolution, keyed
 
 
+def load_offers(catalog: Catalog, items: DataFrame, hot_share: float = DEFAULT_HOT_SHARE) -> Catalog:
+    """The catalogue with offers and dimensions after loading ``items``; history is neither computed nor extended."""
+    _, resolution, keyed = keyed_load(catalog, items, hot_share, keep_dimensions=True)
+    with_dims = resolution.dimensions(catalog)
+    return with_dims.with_tables(store_products=off.upsert_offers(with_dims, keyed))
+
+
 def plan_load(
     catalog: Catalog,
     items: DataFrame,
@@ -134,8 +141,3 @@ def ingest_batch(
     spark = items.sparkSession
     result.counts().coalesce(1).write.parquet(f"{output_folder}/load_counts.parquet")
     return spark.read.parquet(f"{output_folder}/load_counts.parquet")
-
-
-def ingest_into_version(spark, catalog_folder: str, items: DataFrame, output_folder: str, **kw) -> DataFrame:
-    """``ingest_batch`` reading the catalogue from ``catalog_folder``."""
-    return ingest_batch(read_catalog(spark, catalog_folder), items, output_folder, **kw)

@@ -37,13 +37,20 @@ def skip_reason(status: Column, kind: Column, body: Column) -> Column:
     )
 
 
-def screen_captures(captures: DataFrame) -> DataFrame:
-    """Distinct captures with ``skip_reason`` and ``usable``."""
-    return dedup_captures(captures).withColumn(
+def _screened(captures: DataFrame) -> DataFrame:
+    return captures.withColumn(
         "skip_reason", skip_reason(F.col("status"), F.col("kind"), F.col("body"))
     ).withColumn("usable", F.col("skip_reason").isNull())
 
 
+def screen_captures(captures: DataFrame) -> DataFrame:
+    """Distinct captures with ``skip_reason`` and ``usable``.
+
+    Bodies are judged before repeats are removed, so they are not shuffled unless the caller selects them.
+    """
+    return dedup_captures(_screened(captures))
+
+
 def usable_captures(captures: DataFrame, stores=None, kinds=None) -> DataFrame:
     """Usable distinct captures, optionally of some stores and kinds (filters reach the scan)."""
     df = captures
@@ -51,7 +58,7 @@ def usable_captures(captures: DataFrame, stores=None, kinds=None) -> DataFrame:
         df = df.filter(F.col("store").isin(*stores))
     if kinds is not None:
         df = df.filter(F.col("kind").isin(*kinds))
-    return screen_captures(df).filter("usable").drop("skip_reason", "usable")
+    return dedup_captures(_screened(df).filter("usable").drop("skip_reason", "usable"))
 
 
 def minified(text: Column) -> Column:

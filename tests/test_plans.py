@@ -62,3 +62,9 @@ def test_lookup_is_broadcast_only_under_its_size_bound(spark):
 
     assert "broadcast" in plan_of(small).lower()
     assert "broadcast" not in plan_of(big).lower()
+
+
+def test_screening_shuffles_no_page_bodies(spark, data_dir):
+    plan = plan_text(jobs.screen_captures(spark, data_dir))
+    shuffles = re.findall(r"\(\d+\) Exchange\nInput \[\d+\]: (\[.*?\])", plan)
+    assert shuffles and not any("body" in columns for columns in shuffles)
