@@ -1,17 +1,21 @@
 """Finds credentials in texts, also under nested encodings.
 
 A worklist starts with the text itself. Each layer is scanned, then unwrapped in every way that changes it: percent
-escapes, ``\\u0041``-style escapes, and base64 tokens that hold text or gzip/zlib data. Results that were not seen before
+escapes, ``\\u0041``-style escapes, and base64 that holds text or gzip/zlib data. Results that were not seen before
 join the worklist, so it ends at a fixpoint even if encodings lead back to an earlier layer. A layer knows which stretch
 of the original text each of its own stretches came from, and findings are reported in original positions.
+
+Base64 may be wrapped over lines and may touch other characters of its alphabet, as in ``/path/<base64>`` or
+``id_<base64>``. So lines are joined and decoded from each of four offsets, one of which is in step with the token, and
+what is readable in the result counts.
 """
 
 from __future__ import annotations
 
-import base64
 import binascii
 import bisect
 import hashlib
+import itertools
 import re
 import zlib
 from collections import deque
@@ -32,12 +36,27 @@ _HEX = re.compile("[0-9a-f]{32,}")
 # Bytes from 80 on only mean something together, so a run of them is one unit; plain characters map one by one.
 _PERCENT = re.compile("%[0-7][0-9A-Fa-f]|(?:%[89A-Fa-f][0-9A-Fa-f])+")
 _ESCAPE = re.compile(r"\\u[dD][89abAB][0-9A-Fa-f]{2}\\u[dD][c-fC-F][0-9A-Fa-f]{2}|\\u[0-9A-Fa-f]{4}|\\x[0-9A-Fa-f]{2}")
-_BASE64 = re.compile("[A-Za-z0-9+/_-]{16,}={0,2}")
+_DIGIT, _BREAK = "[A-Za-z0-9+/_-]", r"[ \t]*\r?\n[ \t]*"
+_BASE64 = re.compile(f"(?<!{_DIGIT})(?:{_DIGIT}{{16,}}+|{_DIGIT}++(?={_BREAK}{_DIGIT}))(?:{_BREAK}{_DIGIT}++)*+={{0,2}}")
+_LINE = re.compile(f"{_DIGIT}+")
+_STANDARD = str.maketrans("-_", "+/")
+
+#: Least length of readable text: no secret, and no encoding of one, has a shorter run of ASCII characters.
+READABLE = 14
+_ASCII = re.compile(rb"[\t\n\r -~]{%d}" % READABLE)
+_TEXT = re.compile(rb"(?:[\t\n\r -~]++|[\xc2-\xdf][\x80-\xbf]|[\xe0-\xef][\x80-\xbf]{2}|[\xf0-\xf4][\x80-\xbf]{3})++")
+# The first bytes of gzip data, and of zlib data for each window size.
+_PACKED = re.compile(b"(?=\x1f\x8b\x08|%s)" % b"|".join(
+    re.escape(bytes([size])) + b"[%s]" % b"".join(re.escape(bytes([flags])) for flags in range(256) if (size << 8 | flags) % 31 == 0)
+    for size in range(0x08, 0x80, 0x10)
+), re.DOTALL)
 
 #: Characters one unwrapped token may have. A larger one (a decompression bomb) is reported as ``oversized``, not read.
 MAX_UNWRAPPED = 32_000_000
 
 Span = tuple[str, int, int]
+#: Start and end of an encoded stretch, and its meaning; None if that is oversized.
+Piece = tuple[int, int, str | None]
 
 
 def scan(text: str) -> Iterator[Span]:
@@ -67,26 +86,87 @@ def _from_escape(found: str) -> str | None:
     return None if 0xD800 <= codes[0] < 0xE000 else chr(codes[0])
 
 
-def _from_base64(found: str) -> str | None:
-    """The text in a base64 token, decompressed if need be; None if it holds neither text nor compressed text."""
-    body = found.rstrip("=").replace("-", "+").replace("_", "/")
-    body = body[: len(body) - (len(body) % 4 == 1)]
-    try:
-        raw = base64.b64decode(body + "=" * (-len(body) % 4))
-        if raw[:2] == b"\x1f\x8b" or raw[0] & 15 == 8 and (raw[0] << 8 | raw[1]) % 31 == 0:
-            reader = zlib.decompressobj(wbits=47)
-            raw = reader.decompress(raw, MAX_UNWRAPPED)
-            if reader.unconsumed_tail:
-                raise OverflowError
-        text = raw.decode()
-    except (binascii.Error, zlib.error, UnicodeDecodeError):
-        return None
-    return text if all(c.isprintable() or c in "\n\r\t" for c in text) else None
+def _inflate(raw: memoryview) -> tuple[bytes, int]:
+    """What compressed data at the start of ``raw`` holds, up to its end or first damage, and how many bytes it takes."""
+    try:  # Most bytes that look like a header fail at once. What fails so early is too short to hold a secret.
+        zlib.decompressobj(wbits=47).decompress(raw[:16])
+    except zlib.error:
+        return b"", 0
+    reader, out, size, at, step = zlib.decompressobj(wbits=47), [], 0, 0, 256
+    while step and at < len(raw) and not reader.eof:
+        trial = reader.copy()
+        try:
+            part = trial.decompress(raw[at : at + step], MAX_UNWRAPPED - size + 1)
+        except zlib.error:
+            step //= 2
+            continue
+        size += len(part)
+        if size > MAX_UNWRAPPED:
+            raise OverflowError
+        reader, at, step = trial, at + step, step * 2
+        out.append(part)
+    return b"".join(out), min(at, len(raw)) - len(reader.unused_data)
+
+
+def _decoded(body: str) -> Iterator[tuple[int, int, str | None]]:
+    """(start, end, text) of all that base64 digits ``body`` mean, from any offset; text is None if it is oversized."""
+    standard = body.translate(_STANDARD)
+    for shift in range(4):
+        part = standard[shift : len(body) - ((len(body) - shift) % 4 == 1)]
+        raw = binascii.a2b_base64(part + "=" * (-len(part) % 4))
+        until = 0
+        for m in _PACKED.finditer(raw):
+            if m.start() % 3 or m.start() < until:
+                continue
+            start = shift + m.start() // 3 * 4
+            try:
+                inner, taken = _inflate(memoryview(raw)[m.start() :])
+            except OverflowError:
+                yield start, len(body), None
+                break
+            if _ASCII.search(inner):
+                until = m.start() + taken
+                yield start, min(shift - (-until * 4 // 3), len(body)), inner.decode("utf-8", "replace")
+        if not _ASCII.search(raw):
+            continue
+        for m in _TEXT.finditer(raw):
+            if m.end() - m.start() < READABLE:
+                continue
+            first, last = m.span()
+            start, end = shift + first * 4 // 3, min(shift - (-last * 4 // 3), len(body))
+            # Neighbours of the token can look readable by chance. They end at a mark that no secret's base64 contains.
+            if start and standard[start - 1] not in "+/":
+                mark = next((i for i in range(start + -(start - shift) % 4, min(start + 12, end), 4) if i and standard[i - 1] in "+/"), start)
+                start, first = (mark, (mark - shift) // 4 * 3) if mark > start else (start, first)
+            if end < len(body):
+                mark = next((i for i in range(max(end - 8, start), end) if standard[i] in "+/"), end)
+                end, last = (mark, (mark - shift) * 3 // 4) if mark < end else (end, last)
+            if last - first >= READABLE:
+                yield start, end, raw[first:last].decode("utf-8", "replace")
+
+
+def _base64(text: str) -> Iterator[Piece]:
+    for m in _BASE64.finditer(text):
+        if m.end() - m.start() < 16:
+            continue
+        lines = [line.span() for line in _LINE.finditer(text, *m.span())]
+        body = "".join(text[start:end] for start, end in lines)
+        before = [0, *itertools.accumulate(end - start for start, end in lines)]
 
+        def place(at: int) -> int:
+            line = bisect.bisect_right(before, at) - 1
+            return lines[line][0] + at - before[line]
 
-UNWRAP: tuple[tuple[re.Pattern, Callable[[str], str | None]], ...] = (
-    (_PERCENT, _from_percent), (_ESCAPE, _from_escape), (_BASE64, _from_base64),
-)
+        for start, end, meaning in _decoded(body):
+            yield place(start), m.end() if end == len(body) else place(end - 1) + 1, meaning
+
+
+def _each(pattern: re.Pattern, decode: Callable[[str], str | None]) -> Callable[[str], Iterator[Piece]]:
+    return lambda text: ((m.start(), m.end(), found) for m in pattern.finditer(text) if (found := decode(m[0])) is not None)
+
+
+#: Each finds the encoded stretches of a text; those of one encoding may overlap.
+UNWRAP: tuple[Callable[[str], Iterator[Piece]], ...] = (_each(_PERCENT, _from_percent), _each(_ESCAPE, _from_escape), _base64)
 
 
 class _Layer:
@@ -112,25 +192,39 @@ class _Layer:
         return start, end
 
 
-def _unwrap(layer: _Layer, pattern: re.Pattern, decode: Callable[[str], str | None], spans: set[Span]) -> _Layer | None:
-    """``layer`` with all that ``pattern`` finds replaced by its meaning; None if nothing has one."""
+def _replaced(layer: _Layer, found: list[Piece]) -> _Layer:
+    """``layer`` with the stretches in ``found`` replaced by their meaning."""
     out: list[str] = []
     pieces: tuple[list, ...] = ([], [], [], [])
     at = size = 0
-    for m in pattern.finditer(layer.text):
-        try:
-            text = decode(m[0])
-        except OverflowError:
-            spans.add(("oversized", *layer.origin(m.start(), m.end())))
-            continue
-        if text is None:
-            continue
-        size += m.start() - at
-        for values, value in zip(pieces, (size, size + len(text), m.start(), m.end()), strict=True):
+    for start, end, text in found:
+        size += start - at
+        for values, value in zip(pieces, (size, size + len(text), start, end), strict=True):
             values.append(value)
-        out += [layer.text[at : m.start()], text]
-        at, size = m.end(), size + len(text)
-    return _Layer("".join([*out, layer.text[at:]]), layer, pieces) if out else None
+        out += [layer.text[at:start], text]
+        at, size = end, size + len(text)
+    return _Layer("".join([*out, layer.text[at:]]), layer, pieces)
+
+
+def _unwrap(layer: _Layer, find: Callable[[str], Iterator[Piece]], spans: set[Span]) -> Iterator[_Layer]:
+    """``layer`` with all that ``find`` yields replaced by its meaning, in as many layers as overlaps need."""
+    rest = []
+    for piece in find(layer.text):
+        if piece[2] is None:
+            spans.add(("oversized", *layer.origin(*piece[:2])))
+        else:
+            rest.append(piece)
+    rest.sort(key=lambda piece: piece[:2])
+    while rest:
+        now, later, until = [], [], 0
+        for piece in rest:
+            if piece[0] >= until:
+                now.append(piece)
+                until = piece[1]
+            else:
+                later.append(piece)
+        yield _replaced(layer, now)
+        rest = later
 
 
 def _digest(text: str) -> bytes:
@@ -150,11 +244,11 @@ def find_secrets(text: str | None) -> tuple[list[Span], list[Span]]:
         layer = work.popleft()
         if layer.parent:
             spans |= {(kind, *layer.origin(start, end)) for kind, start, end in scan(layer.text)}
-        for pattern, decode in UNWRAP:
-            inner = _unwrap(layer, pattern, decode, spans)
-            if inner and (key := _digest(inner.text)) not in seen:
-                seen.add(key)
-                work.append(inner)
+        for find in UNWRAP:
+            for inner in _unwrap(layer, find, spans):
+                if (key := _digest(inner.text)) not in seen:
+                    seen.add(key)
+                    work.append(inner)
     order = lambda s: (s[1], KINDS.index(s[0]), s[2])
     return sorted(base, key=order), sorted(spans, key=order)
 
