@@ -2,23 +2,19 @@
 
 1. In every document, the places are found where five consecutive words also occur in an item. Around each place the
    window is cut that would be the item, of the item's own length. A matching window always has such a place, since
-   it shares most of its five-word shingles with the item.
-2. Equal windows are judged once, however many documents share them. Each gets a 64-bit SimHash of its words.
-3. Fingerprints are cut into ``RADIUS + 1`` blocks. Two that differ in at most ``RADIUS`` bits agree in a whole block,
-   so an equality join on blocks finds every pair within the radius.
-4. Candidates are confirmed by the exact similarity of their shingle multisets.
+   it shares most of its five-word shingles with the item. So no match is missed.
+2. Equal windows are judged once per passage, however many documents share them, by the exact similarity of their
+   shingle multisets. Pairs with too few shingles in common are left out first.
 """
 
 from __future__ import annotations
 
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from pricelake.operators.skew import broadcast_if_small
 
 SHINGLE = 5
-#: Bits in which a fingerprint may differ, one less than its number of blocks.
-RADIUS, BLOCK_BITS = 15, 4
 #: Benchmark shingles looked for in one pass over the documents. Larger benchmarks take several passes.
 SHINGLES_A_PASS = 20_000
 
@@ -38,26 +34,6 @@ def shingles(of: str) -> str:
         transform(sequence(1, size(s) - {SHINGLE - 1}), i -> xxhash64(slice(s, i, {SHINGLE}))), cast(array() as array<bigint>)))[0]"""
 
 
-def simhash(text: str) -> Column:
-    """64-bit fingerprint of the words in column ``text``: each bit is the majority of that bit among their hashes."""
-    return F.expr(f"""
-        aggregate(
-          transform(array(transform(split({text}, ' '), w -> xxhash64(w))), hashes ->
-            transform(sequence(0, 63), place ->
-              if(aggregate(hashes, 0, (lead, h) -> lead + cast(shiftrightunsigned(h, place) & 1L as int) * 2 - 1) > 0,
-                 shiftleft(1L, place), 0L)))[0],
-          0L, (bits, bit) -> bits | bit)""")
-
-
-def blocks(fingerprint: str) -> Column:
-    """(number, value) of each block of a fingerprint."""
-    mask = F.lit((1 << BLOCK_BITS) - 1).cast("bigint")
-    return F.array(*[
-        F.struct(F.lit(b).alias("no"), F.shiftrightunsigned(F.col(fingerprint), b * BLOCK_BITS).bitwiseAND(mask).alias("value"))
-        for b in range(RADIUS + 1)
-    ])
-
-
 def similarity(a: str, b: str) -> str:
     """Weighted Jaccard similarity of two shingle lists: each shingle weighs as often as it occurs."""
     total = lambda pick: f"""aggregate(array_union(v.a, v.b), 0, (n, x) ->
@@ -65,8 +41,8 @@ def similarity(a: str, b: str) -> str:
     return f"transform(array(struct({a} as a, {b} as b)), v -> {total('least')} / {total('greatest')})[0]"
 
 
-def _windows(docs: DataFrame, items: DataFrame, hashes: list[int], longest: int) -> DataFrame:
-    """(doc_id, length, window): stretches of documents around places that share one of ``hashes`` with an item."""
+def _windows(docs: DataFrame, passages: DataFrame, hashes: list[int], longest: int) -> DataFrame:
+    """(doc_id, passage_id, window): stretches of documents where a passage would be that shares one of ``hashes``."""
     wanted = ",".join(f"{h}L" if h > -(2**63) else "(-9223372036854775807L - 1L)" for h in hashes)
     # Only the words around a place travel on: as many as the longest item has, to either side.
     places = f"""explode(transform(array({words('text')}), w -> if(size(w) >= {SHINGLE},
@@ -76,10 +52,10 @@ def _windows(docs: DataFrame, items: DataFrame, hashes: list[int], longest: int)
                       slice(w, greatest(i - {longest - 1}, 1), least(i, {longest}) + {longest}) as near)),
         null))[0]) as hit"""
     found = docs.select("doc_id", F.expr(places)).select("doc_id", "hit.*")
-    known = items.select("length", F.posexplode("shingles").alias("offset", "shingle")).distinct()
+    known = passages.select("passage_id", "length", F.posexplode("shingles").alias("offset", "shingle"))
     start = F.col("place") - F.col("offset")
     window = F.slice("near", F.greatest(start, F.lit(1)), F.col("length") + F.least(start - 1, F.lit(0)))
-    return found.join(broadcast_if_small(known), "shingle").select("doc_id", "length", F.array_join(window, " ").alias("window")).distinct()
+    return found.join(broadcast_if_small(known), "shingle").select("doc_id", "passage_id", F.array_join(window, " ").alias("window")).distinct()
 
 
 def find_leaks(docs: DataFrame, benchmark: DataFrame, threshold: float = 0.8) -> DataFrame:
@@ -89,28 +65,29 @@ def find_leaks(docs: DataFrame, benchmark: DataFrame, threshold: float = 0.8) ->
     some window of the item's length has shingle similarity of at least ``threshold`` with it. NULL and empty texts
     hold nothing, and items of fewer than five words are too short to tell from ordinary text. Repeated rows count once.
     """
-    items = benchmark.select("item_id", F.expr(f"array_join({words('text')}, ' ')").alias("passage")).distinct().select(
-        "item_id", "passage", F.size(F.split("passage", " ")).alias("length"), F.expr(shingles("split(passage, ' ')")).alias("shingles")
+    items = benchmark.select("item_id", F.expr(f"array_join({words('text')}, ' ')").alias("passage")).distinct()
+    items = items.withColumn("passage_id", F.xxhash64("passage"))
+    # Items of the same words are looked for once.
+    passages = items.select("passage_id", "passage").distinct().select(
+        "passage_id", F.size(F.split("passage", " ")).alias("length"), F.expr(shingles("split(passage, ' ')")).alias("shingles")
     ).filter(F.size("shingles") > 0).checkpoint()
-    longest = items.agg(F.max("length")).first()[0] or 0
-    hashes = sorted(r[0] for r in items.select(F.explode("shingles")).distinct().toLocalIterator())
+    longest = passages.agg(F.max("length")).first()[0] or 0
+    hashes = sorted(r[0] for r in passages.select(F.explode("shingles")).distinct().toLocalIterator())
     found = None
     for at in range(0, max(len(hashes), 1), SHINGLES_A_PASS):
-        part = _windows(docs, items, hashes[at : at + SHINGLES_A_PASS] or [0], longest)
+        part = _windows(docs, passages, hashes[at : at + SHINGLES_A_PASS] or [0], longest)
         found = part if found is None else found.unionByName(part)
     held = found.distinct().checkpoint()
 
-    # Fingerprints are stored before they are cut into blocks, so each is computed once.
-    marked = lambda df, text: df.withColumn("print", simhash(text)).checkpoint().withColumn("block", F.explode(blocks("print")))
-    windows = marked(held.select("length", "window").distinct(), "window").alias("w")
-    passages = marked(items, "passage").alias("i")
-    candidates = windows.join(passages, ["length", "block"]).filter(
-        F.bit_count(F.col("w.print").bitwiseXOR(F.col("i.print"))) <= RADIUS
-    ).select("length", "window", "item_id", "shingles").distinct()
-    confirmed = candidates.withColumn("similarity", F.expr(similarity(shingles("split(window, ' ')"), "shingles"))).filter(
-        F.col("similarity") >= threshold
-    )
-    return held.join(confirmed.select("length", "window", "item_id", "similarity"), ["length", "window"]).groupBy("doc_id", "item_id").agg(
+    pairs = held.select("passage_id", "window").distinct().join(broadcast_if_small(passages), "passage_id")
+    # Stored before they are compared, so the shingles of a window are computed once.
+    pairs = pairs.select("passage_id", "window", "shingles", F.expr(shingles("split(window, ' ')")).alias("own")).checkpoint()
+    common = "size(filter(own, x -> array_contains(shingles, x)))"
+    confirmed = pairs.filter(F.expr(common) / F.greatest(F.size("own"), F.size("shingles")) >= threshold).withColumn(
+        "similarity", F.expr(similarity("own", "shingles"))
+    ).filter(F.col("similarity") >= threshold).select("passage_id", "window", "similarity")
+    leaks = held.join(confirmed, ["passage_id", "window"]).groupBy("doc_id", "passage_id").agg(F.max("similarity").alias("similarity"))
+    return leaks.join(items.select("item_id", "passage_id"), "passage_id").groupBy("doc_id", "item_id").agg(
         F.max("similarity").alias("similarity")
     )
 

@@ -49,3 +49,14 @@ def test_equals_brute_force(spark):
     leaked = {d for d, _ in expected}
     assert sorted(str(r.doc_id) for r in clean.collect()) == sorted(str(d[0]) for d in docs if d[0] not in leaked)
     assert find_leaks(frame.limit(0), benchmark).count() == find_leaks(frame, benchmark.limit(0)).count() == 0
+
+
+def test_changed_ends_at_the_threshold(spark):
+    """A tenth of the words may differ, also where they are one word said many times."""
+    rng = random.Random(3)
+    text = lambda n: [f"w{rng.randrange(10**6)}" for _ in range(n)]
+    items = [text(45) + (["ha"] * 5 if i % 2 else text(5)) for i in range(40)]
+    docs = [(i, " ".join(text(20) + item[:45] + (["no"] * 5 if i % 2 else text(5)) + text(20))) for i, item in enumerate(items)]
+    named = [(i, " ".join(item)) for i, item in enumerate(items)]
+    found = find_leaks(spark.createDataFrame(docs, "doc_id bigint, text string"), spark.createDataFrame(named, "item_id bigint, text string"))
+    assert {(r.doc_id, r.item_id) for r in found.collect()} == brute_force(docs, named) == {(i, i) for i in range(40)}
