@@ -11,14 +11,19 @@ def fold(doc_id: str, folds: int):
     return F.crc32(F.coalesce(F.col(doc_id).cast("string"), F.lit("")).cast("binary")) % folds
 
 
+def last_chosen(wanted: int, n: int) -> int:
+    """The greatest 64-bit hash to choose, so that about ``wanted`` of ``n`` rows are chosen, however many there are."""
+    return min(2**64 * wanted // max(n, 1), 2**64) - 2**63 - 1
+
+
 def sample_per_label(rows: DataFrame, label: str, per_label: int, key: str) -> DataFrame:
     """About ``per_label`` rows of each value of ``label``, all of them where there are fewer.
 
     Rows are chosen by a hash of ``key``, so the same table always gives the same sample.
     """
+    place = F.xxhash64(F.lit("sample"), F.col(key))
     counts = rows.groupBy(label).count().collect()  # one row per label value
     chosen = F.lit(False)
     for value, n in counts:
-        part = F.pmod(F.xxhash64(F.lit("sample"), F.col(key)), F.lit(1_000_000)) < int(1_000_000 * min(1.0, per_label / n))
-        chosen = chosen | ((F.col(label) == F.lit(value)) & part)
+        chosen = chosen | ((F.col(label) == F.lit(value)) & (place <= last_chosen(per_label, n)))
     return rows.filter(chosen)
