@@ -173,7 +173,10 @@ def predict_languages(docs: DataFrame, folds: int = 4, held_out: int = 2) -> Dat
 def keep_identified(docs: DataFrame) -> DataFrame:
     """The rows of ``docs`` whose language the model can tell, with their columns unchanged.
 
-    NULL texts and texts without letters go, as do those unlike every language in ``docs.lang``.
+    NULL texts and texts without letters go, as do those unlike every language in ``docs.lang``. If no row has both lang
+    and letters, there is no language to compare with, and all texts with letters stay.
     """
     model = fit(docs)
+    if not model.languages:
+        return keep_texts(docs, "text", lambda: lambda text: subword_counts(text) is not None)
     return keep_texts(docs, "text", lambda: lambda text: model.predict(text)[2])

@@ -47,6 +47,11 @@ def test_rejection_keeps_known_languages(spark):
     assert kept.filter("text is null").count() == 0
 
 
+def test_texts_stay_where_no_language_is_given(spark):
+    docs = spark.createDataFrame([(1, "the morning", None, 0.0), (2, "?? 12", None, 0.0), (3, None, None, 0.0), (4, "12", "en", 0.0)], SCHEMA)
+    assert [r.doc_id for r in keep_identified(docs).collect()] == [1]
+
+
 def test_empty_table(spark):
     docs = spark.createDataFrame([], SCHEMA)
     assert identify(docs, fit(docs)).count() == 0
