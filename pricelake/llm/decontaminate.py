@@ -93,6 +93,10 @@ def find_leaks(docs: DataFrame, benchmark: DataFrame, threshold: float = 0.8) ->
 
 
 def drop_leaks(docs: DataFrame, benchmark: DataFrame, threshold: float = 0.8) -> DataFrame:
-    """The rows of ``docs`` whose doc_id holds no benchmark item, with their columns unchanged."""
-    leaks = broadcast_if_small(find_leaks(docs, benchmark, threshold).select(F.col("doc_id").alias("__leak")).distinct().checkpoint())
-    return docs.join(leaks, docs["doc_id"].eqNullSafe(leaks["__leak"]), "left_anti")
+    """The rows of ``docs`` whose text holds no benchmark item, with their columns unchanged.
+
+    Rows are told apart by a hash of their text, so one without doc_id, or with a repeated one, is judged by its own text.
+    """
+    row = F.xxhash64("text")
+    leaks = find_leaks(docs.select(row.alias("doc_id"), "text"), benchmark, threshold).select(F.col("doc_id").alias("__leak"))
+    return docs.join(broadcast_if_small(leaks.distinct().checkpoint()), row == F.col("__leak"), "left_anti")

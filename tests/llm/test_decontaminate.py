@@ -60,3 +60,10 @@ def test_changed_ends_at_the_threshold(spark):
     named = [(i, " ".join(item)) for i, item in enumerate(items)]
     found = find_leaks(spark.createDataFrame(docs, "doc_id bigint, text string"), spark.createDataFrame(named, "item_id bigint, text string"))
     assert {(r.doc_id, r.item_id) for r in found.collect()} == brute_force(docs, named) == {(i, i) for i in range(40)}
+
+
+def test_clean_rows_stay_beside_leaks_of_the_same_id(spark):
+    item = "one two three four five six seven"
+    docs = spark.createDataFrame([(None, item), (None, "clean"), (1, item), (1, "also clean"), (2, None)], "doc_id bigint, text string")
+    kept = drop_leaks(docs, spark.createDataFrame([(1, item)], "item_id bigint, text string"))
+    assert {tuple(r) for r in kept.collect()} == {(None, "clean"), (1, "also clean"), (2, None)}
