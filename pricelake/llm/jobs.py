@@ -13,6 +13,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pricelake.llm import (
     bpe,
     chat,
+    collocations,
     decontaminate,
     hamming_search,
     language_id,
@@ -86,3 +87,8 @@ def nearest_codes(spark: SparkSession, folder: str) -> DataFrame:
     """Ten nearest neighbours of every twentieth vector among all."""
     vectors = _table(spark, folder, "embeddings")
     return hamming_search.nearest(vectors, vectors.filter("vec_id % 20 = 0"), 10)
+
+
+def phrase_collocations(spark: SparkSession, folder: str) -> DataFrame:
+    """The strongest fixed phrases of each language, for vocabularies and for spotting boilerplate."""
+    return collocations.mine_collocations(_table(spark, folder, "documents"))
