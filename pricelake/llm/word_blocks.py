@@ -16,7 +16,7 @@ import pyarrow as pa
 from pricelake.llm.shingle_sets import mix
 
 #: Words after which a block is closed, and bytes of text looked at in one go.
-BLOCK_WORDS, WINDOW = 1 << 22, 1 << 20
+BLOCK_WORDS, WINDOW = 1 << 21, 1 << 20
 _BASE = np.uint64(0x9E3779B97F4A7C15)
 #: Codes of bytes with A-Z as a-z; none is 0.
 _LETTERS = np.arange(1, 257, dtype=np.uint64)
