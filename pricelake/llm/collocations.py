@@ -19,6 +19,7 @@ import pyarrow as pa
 from pyspark import TaskContext
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
+from pyspark.sql.pandas.types import from_arrow_schema
 
 from pricelake.llm import word_blocks as wb
 from pricelake.llm.frames import ROWS_AT_ONCE, stored
@@ -26,9 +27,9 @@ from pricelake.operators.skew import broadcast_if_small
 
 BLANKS, BREAKS = " \t", ".,;:!?\n\x0b\x0c\r"
 UNKNOWN = "und"
-_WORDS = "block bigint, places binary, items binary, words array<string>, langs array<string>, counts array<bigint>"
-_GROUPS = "block bigint, places binary, items binary, firsts array<bigint>, seconds array<bigint>, counts array<bigint>"
-_GROUP_TYPES = [pa.int64(), pa.binary(), pa.binary()] + 3 * [pa.list_(pa.int64())]
+_HEAD = [("block", pa.int64()), ("places", pa.binary()), ("items", pa.binary()), ("item", pa.int32()), ("n", pa.int64())]
+_WORDS = pa.schema([*_HEAD, ("lang", pa.string()), ("word", pa.string())])
+_GROUPS = pa.schema([*_HEAD, ("first", pa.int64()), ("second", pa.int64())])
 
 
 def _occurrences(docs: DataFrame) -> DataFrame:
@@ -40,13 +41,10 @@ def _occurrences(docs: DataFrame) -> DataFrame:
         names: dict[str, int] = {}
         block = wb.WordBlock()
 
-        def close() -> pa.RecordBatch:
+        def close() -> Iterator[pa.RecordBatch]:
             places, items, words, groups = block.close()
             langs = pa.array(list(names), pa.string()).take(pa.array(groups))
-            cells = [wb.lists_of_one(words, pa.string()), wb.lists_of_one(langs, pa.string()), wb.lists_of_one(np.bincount(items), pa.int64())]
-            gaps = np.diff(places, prepend=places[0])
-            head = [pa.array([number], pa.int64()), pa.array([wb.pack(gaps)]), pa.array([wb.pack(items)])]
-            return pa.RecordBatch.from_arrays(head + cells, names=[c.split()[0] for c in _WORDS.split(", ")])
+            return wb.block_rows(_WORDS, number, places, items, [langs, words.cast(pa.string())])
 
         for batch in batches:
             for start in range(0, batch.num_rows, ROWS_AT_ONCE):
@@ -54,32 +52,28 @@ def _occurrences(docs: DataFrame) -> DataFrame:
                 groups = np.array([names.setdefault(lang, len(names)) for lang in part.column(0).to_pylist()])
                 block.add(*wb.text_bytes(part.column(1)), between, breaks, groups)
                 if block.size >= wb.BLOCK_WORDS:
-                    yield close()
+                    yield from close()
                     number, block = number + 1, wb.WordBlock()
         if block.size:
-            yield close()
+            yield from close()
 
-    return docs.select(F.coalesce("lang", F.lit(UNKNOWN)).alias("lang"), "text").mapInArrow(run, _WORDS)
+    return docs.select(F.coalesce("lang", F.lit(UNKNOWN)).alias("lang"), "text").mapInArrow(run, from_arrow_schema(_WORDS))
 
 
 def _extend(key: tuple, relation: pa.Table, frequent: pa.Table) -> pa.Table:
     """A block's occurrences of groups one word longer, made of two overlapping groups that are both frequent."""
-    schema = pa.schema([(c.split()[0], t) for c, t in zip(_GROUPS.split(", "), _GROUP_TYPES, strict=True)])
-    places = np.cumsum(wb.unpack(relation["places"][0].as_py())) if len(relation) else np.zeros(0, np.int64)
-    items = wb.unpack(relation["items"][0].as_py()) if len(relation) else places
+    places, items = wb.places_and_items(relation)
     ids = frequent["id"].to_numpy()
     rank = np.full(int(items.max(initial=-1)) + 1, -1)
     rank[frequent["item"].to_numpy()] = np.arange(len(ids))
     groups = rank[items]
     places, groups = places[groups >= 0], groups[groups >= 0]
     follows = np.flatnonzero(np.diff(places) == 1)
-    pairs, items, counts = np.unique(groups[follows] * len(ids) + groups[follows + 1], return_inverse=True, return_counts=True)
+    pairs, items = np.unique(groups[follows] * len(ids) + groups[follows + 1], return_inverse=True)
     if not len(pairs):
-        return schema.empty_table()
-    places = places[follows]
-    lists = [wb.lists_of_one(values, pa.int64()) for values in (ids[pairs // len(ids)], ids[pairs % len(ids)], counts)]
-    head = [pa.array([key[0].as_py()], pa.int64()), pa.array([wb.pack(np.diff(places, prepend=places[0]))]), pa.array([wb.pack(items)])]
-    return pa.Table.from_arrays(head + lists, schema=schema)
+        return _GROUPS.empty_table()
+    about = [pa.array(ids[pairs // len(ids)]), pa.array(ids[pairs % len(ids)])]
+    return pa.Table.from_batches(wb.block_rows(_GROUPS, key[0].as_py(), places[follows], items, about))
 
 
 def frequent_phrases(docs: DataFrame, longest: int, least: int) -> tuple[DataFrame, DataFrame]:
@@ -88,9 +82,7 @@ def frequent_phrases(docs: DataFrame, longest: int, least: int) -> tuple[DataFra
     ``phrases`` has lang, phrase, length and n of every phrase of up to ``longest`` words that occurs ``least`` times in its
     language, ``totals`` lang and words, the number of all word occurrences.
     """
-    relation = stored(_occurrences(docs), "occurrences")
-    seen = relation.select("block", F.posexplode(F.arrays_zip("langs", "words", "counts")).alias("item", "w"))
-    seen = seen.select("block", "item", F.col("w.langs").alias("lang"), F.col("w.words").alias("word"), F.col("w.counts").alias("n"))
+    relation, seen = wb.split_rows(stored(_occurrences(docs), "occurrences"))
     totals = stored(seen.groupBy("lang").agg(F.sum("n").alias("words")), "word-totals")
     counted = seen.groupBy("lang", "word").agg(F.sum("n").alias("n")).filter(F.col("n") >= least)
     known = counted.select("lang", F.col("word").alias("phrase"), F.col("word").alias("last"), "n")
@@ -103,10 +95,8 @@ def frequent_phrases(docs: DataFrame, longest: int, least: int) -> tuple[DataFra
             break
         ids = known.select("id", "lang", F.col("phrase").alias("word")) if length == 1 else known.select("id", "first", "second")
         frequent = seen.join(broadcast_if_small(ids), key).select(F.col("block").alias("of"), "item", "id")
-        grown = relation.select("block", "places", "items").groupBy("block").cogroup(frequent.groupBy("of"))
-        relation = stored(grown.applyInArrow(_extend, _GROUPS), "occurrences")
-        seen = relation.select("block", F.posexplode(F.arrays_zip("firsts", "seconds", "counts")).alias("item", "g"))
-        seen = seen.select("block", "item", F.col("g.firsts").alias("first"), F.col("g.seconds").alias("second"), F.col("g.counts").alias("n"))
+        grown = relation.groupBy("block").cogroup(frequent.groupBy("of")).applyInArrow(_extend, from_arrow_schema(_GROUPS))
+        relation, seen = wb.split_rows(stored(grown, "occurrences"))
         key = ["first", "second"]
         counted = seen.groupBy(*key).agg(F.sum("n").alias("n")).filter(F.col("n") >= least)
         begin = known.select(F.col("id").alias("first"), "lang", F.col("phrase").alias("begin"))

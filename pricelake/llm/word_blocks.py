@@ -12,11 +12,14 @@ from collections.abc import Iterator
 
 import numpy as np
 import pyarrow as pa
+from pyspark.sql import DataFrame
 
 from pricelake.llm.shingle_sets import mix
 
 #: Words after which a block is closed, and bytes of text looked at in one go.
 BLOCK_WORDS, WINDOW = 1 << 21, 1 << 20
+#: Items handed on at once.
+LISTED = 1 << 16
 _BASE = np.uint64(0x9E3779B97F4A7C15)
 #: Codes of bytes with A-Z as a-z; none is 0.
 _LETTERS = np.arange(1, 257, dtype=np.uint64)
@@ -125,7 +128,30 @@ class WordBlock:
         return np.concatenate(self.places), items, words, groups
 
 
-def lists_of_one(values: pa.Array | np.ndarray, kind: pa.DataType) -> pa.Array:
-    """One list that holds all ``values``: the cell of a one-row batch."""
-    values = values if isinstance(values, pa.Array) else pa.array(values)
-    return pa.ListArray.from_arrays(pa.array([0, len(values)], pa.int32()), values.cast(kind))
+def block_rows(schema: pa.Schema, block: int, places: np.ndarray, items: np.ndarray, about: list[pa.Array]) -> Iterator[pa.RecordBatch]:
+    """A block as rows of ``schema``: one with its occurrences, then one per item.
+
+    Columns: block; places (as gaps) and items, packed; item, n (its occurrences) and what ``about`` says of each item.
+    """
+    empty = lambda fields, rows: [pa.nulls(rows, field.type) for field in fields]
+    cells = [pa.array([block], pa.int64()), pa.array([pack(np.diff(places, prepend=places[0]))]), pa.array([pack(items)])]
+    yield pa.RecordBatch.from_arrays(cells + empty(list(schema)[3:], 1), schema=schema)
+    n = np.bincount(items)
+    for start in range(0, len(n), LISTED):
+        rows = min(LISTED, len(n) - start)
+        counted = [pa.array(np.arange(start, start + rows, dtype=np.int32)), pa.array(n[start : start + rows])]
+        cells = [pa.array(np.full(rows, block)), *empty(list(schema)[1:3], rows), *counted]
+        yield pa.RecordBatch.from_arrays(cells + [a.slice(start, rows) for a in about], schema=schema)
+
+
+def split_rows(stored: DataFrame) -> tuple[DataFrame, DataFrame]:
+    """(occurrences, items) of a stored table of ``block_rows``."""
+    columns = stored.columns
+    return stored.filter("places is not null").select(*columns[:3]), stored.filter("item is not null").select("block", *columns[3:])
+
+
+def places_and_items(relation: pa.Table) -> tuple[np.ndarray, np.ndarray]:
+    """The occurrences of the only block in ``relation``, or none."""
+    if not len(relation):
+        return np.zeros(0, np.int64), np.zeros(0, np.int64)
+    return np.cumsum(unpack(relation["places"][0].as_py())), unpack(relation["items"][0].as_py())
