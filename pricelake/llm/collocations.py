@@ -37,7 +37,7 @@ def _occurrences(docs: DataFrame) -> DataFrame:
     between, breaks = wb.byte_set(BLANKS + BREAKS), wb.byte_set(BREAKS)
 
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        number = TaskContext.get().partitionId() << 32
+        number = wb.first_block(TaskContext.get().partitionId())
         names: dict[str, int] = {}
         block = wb.WordBlock()
 
@@ -82,27 +82,25 @@ def frequent_phrases(docs: DataFrame, longest: int, least: int) -> tuple[DataFra
     ``phrases`` has lang, phrase, length and n of every phrase of up to ``longest`` words that occurs ``least`` times in its
     language, ``totals`` lang and words, the number of all word occurrences.
     """
-    relation, seen = wb.split_rows(stored(_occurrences(docs), "occurrences"))
+    relation, seen = wb.split_rows(stored(_occurrences(docs), "occurrences", "zstd"))
     totals = stored(seen.groupBy("lang").agg(F.sum("n").alias("words")), "word-totals")
-    counted = seen.groupBy("lang", "word").agg(F.sum("n").alias("n")).filter(F.col("n") >= least)
-    known = counted.select("lang", F.col("word").alias("phrase"), F.col("word").alias("last"), "n")
-    key, levels = ["lang", "word"], []
-    for length in range(1, longest + 1):
-        # Stored first, so that every later step sees the same ids.
-        known = stored(known.withColumn("id", F.monotonically_increasing_id()).withColumn("length", F.lit(length)), "phrases")
-        levels.append(known)
-        if length == longest:
-            break
-        ids = known.select("id", "lang", F.col("phrase").alias("word")) if length == 1 else known.select("id", "first", "second")
-        frequent = seen.join(broadcast_if_small(ids), key).select(F.col("block").alias("of"), "item", "id")
-        grown = relation.groupBy("block").cogroup(frequent.groupBy("of")).applyInArrow(_extend, from_arrow_schema(_GROUPS))
-        relation, seen = wb.split_rows(stored(grown, "occurrences"))
-        key = ["first", "second"]
-        counted = seen.groupBy(*key).agg(F.sum("n").alias("n")).filter(F.col("n") >= least)
+    # A group's id is the least mark it has in any block, so the row with that mark stands for the group.
+    same = Window.partitionBy("lang", "word")
+    frequent = seen.withColumn("total", F.sum("n").over(same)).withColumn("id", F.min("mark").over(same))
+    frequent = stored(frequent.filter(F.col("total") >= least).drop("n"), "frequent-words")
+    known = frequent.filter("mark = id").select("id", "lang", F.col("word").alias("phrase"), F.col("word").alias("last"), F.col("total").alias("n"))
+    levels = [known.withColumn("length", F.lit(1))]
+    for length in range(2, longest + 1):
+        found = frequent.select(F.col("block").alias("of"), "item", "id")
+        grown = relation.groupBy("block").cogroup(found.groupBy("of")).applyInArrow(_extend, from_arrow_schema(_GROUPS))
+        relation, seen = wb.split_rows(stored(grown, "occurrences", "zstd"))
+        counted = seen.groupBy("first", "second").agg(F.sum("n").alias("n"), F.min("mark").alias("id")).filter(F.col("n") >= least)
         begin = known.select(F.col("id").alias("first"), "lang", F.col("phrase").alias("begin"))
         end = known.select(F.col("id").alias("second"), "last")
-        known = counted.join(begin, "first").join(end, "second")
-        known = known.select("lang", F.concat_ws(" ", "begin", "last").alias("phrase"), "last", "n", "first", "second")
+        known = counted.join(begin, "first").join(end, "second").withColumn("phrase", F.concat_ws(" ", "begin", "last"))
+        known = stored(known.drop("begin"), "phrases")
+        levels.append(known.withColumn("length", F.lit(length)))
+        frequent = seen.join(broadcast_if_small(known.select("first", "second", "id")), ["first", "second"])
     phrases = reduce(DataFrame.union, [k.select("lang", "phrase", "length", "n") for k in levels])
     return phrases, totals
 

@@ -73,12 +73,12 @@ def keep_texts(df: DataFrame, column: str, make: Callable[[], Callable[[str | No
     return df.mapInArrow(run, df.schema)
 
 
-def stored(df: DataFrame, purpose: str) -> DataFrame:
+def stored(df: DataFrame, purpose: str, codec: str = "snappy") -> DataFrame:
     """``df`` written as Parquet to the shared checkpoint folder and read back.
 
     Later steps then depend on files that outlive an executor, not on its memory or local disk.
     """
     spark: SparkSession = df.sparkSession
     path = run_folder(spark, purpose)
-    df.write.parquet(path)
+    df.write.parquet(path, compression=codec)
     return spark.read.schema(df.schema).parquet(path)

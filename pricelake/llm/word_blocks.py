@@ -12,7 +12,9 @@ from collections.abc import Iterator
 
 import numpy as np
 import pyarrow as pa
+import zstandard
 from pyspark.sql import DataFrame
+from pyspark.sql import functions as F
 
 from pricelake.llm.shingle_sets import mix
 
@@ -34,12 +36,14 @@ def byte_set(characters: str) -> np.ndarray:
 
 
 def pack(values: np.ndarray) -> bytes:
-    """32-bit integers by byte plane: small values leave planes of zeros, which any compression removes."""
-    return np.ascontiguousarray(values.astype("<u4").view(np.uint8).reshape(-1, 4).T).tobytes()
+    """32-bit integers, compressed by byte plane: small values leave planes of zeros."""
+    planes = np.ascontiguousarray(values.astype("<u4").view(np.uint8).reshape(-1, 4).T)
+    return zstandard.compress(planes.tobytes(), 1)
 
 
 def unpack(data: bytes) -> np.ndarray:
-    return np.ascontiguousarray(np.frombuffer(data, np.uint8).reshape(4, -1).T).view("<u4").ravel().astype(np.int64)
+    planes = np.frombuffer(zstandard.decompress(data), np.uint8).reshape(4, -1)
+    return np.ascontiguousarray(planes.T).view("<u4").ravel().astype(np.int64)
 
 
 def text_bytes(texts: pa.Array) -> tuple[np.ndarray, np.ndarray]:
@@ -119,13 +123,15 @@ class WordBlock:
             self.next_place = int(self.places[-1][-1]) + 2
 
     def close(self) -> tuple[np.ndarray, np.ndarray, pa.Array, np.ndarray]:
-        """(places, items, words, group of each word)."""
+        """(places, items, words, group of each word); frequent words have small numbers."""
         hashes = np.concatenate([k[0] for k in self.known])
         unique, first = np.unique(hashes, return_index=True)
-        words = pa.concat_arrays([k[1] for k in self.known]).take(pa.array(first))
-        groups = np.concatenate([k[2] for k in self.known])[first]
-        items = np.concatenate([np.searchsorted(unique, h) for h in self.hashes])
-        return np.concatenate(self.places), items, words, groups
+        items = np.concatenate([np.searchsorted(unique, h).astype(np.int32) for h in self.hashes])
+        order = np.argsort(-np.bincount(items), kind="stable")
+        rank = np.empty_like(order)
+        rank[order] = np.arange(len(order))
+        words = pa.concat_arrays([k[1] for k in self.known]).take(pa.array(first[order]))
+        return np.concatenate(self.places), rank[items], words, np.concatenate([k[2] for k in self.known])[first[order]]
 
 
 def block_rows(schema: pa.Schema, block: int, places: np.ndarray, items: np.ndarray, about: list[pa.Array]) -> Iterator[pa.RecordBatch]:
@@ -144,10 +150,16 @@ def block_rows(schema: pa.Schema, block: int, places: np.ndarray, items: np.ndar
         yield pa.RecordBatch.from_arrays(cells + [a.slice(start, rows) for a in about], schema=schema)
 
 
+def first_block(partition: int) -> int:
+    """Number of a task's first block; later ones count on from it."""
+    return partition << 14
+
+
 def split_rows(stored: DataFrame) -> tuple[DataFrame, DataFrame]:
-    """(occurrences, items) of a stored table of ``block_rows``."""
+    """(occurrences, items) of a stored table of ``block_rows``; ``mark`` tells every item of every block apart."""
     columns = stored.columns
-    return stored.filter("places is not null").select(*columns[:3]), stored.filter("item is not null").select("block", *columns[3:])
+    items = stored.filter("item is not null").select("block", *columns[3:])
+    return stored.filter("places is not null").select(*columns[:3]), items.withColumn("mark", F.shiftleft("block", 26) + F.col("item"))
 
 
 def places_and_items(relation: pa.Table) -> tuple[np.ndarray, np.ndarray]:
