@@ -1,12 +1,12 @@
 """Phrases whose words stand together far more often than chance: set-oriented mining over occurrence relations.
 
 1. The relation of all word occurrences is stored, sorted by place, in blocks (see ``word_blocks``).
-2. Groups are counted over the whole corpus, and only occurrences of frequent groups are kept in the relation.
+2. Groups are counted over the whole corpus, and only occurrences of frequent groups are extended.
 3. A merge-join of the relation with itself on neighbouring places gives the occurrences of groups that are one word longer:
    two frequent groups of k words that overlap in k - 1 words. They are counted in turn, up to the longest length.
 
-Counting, and telling each block which of its groups are frequent, are joins and aggregates over (block, group) rows: a group
-appears once per block, however often it occurs there.
+A group is counted over its (block, group) rows: it has one per block, however often it occurs there. The same pass tells each
+block which of its groups are frequent.
 """
 
 from __future__ import annotations
@@ -23,7 +23,6 @@ from pyspark.sql.pandas.types import from_arrow_schema
 
 from pricelake.llm import word_blocks as wb
 from pricelake.llm.frames import ROWS_AT_ONCE, stored
-from pricelake.operators.skew import broadcast_if_small
 
 BLANKS, BREAKS = " \t", ".,;:!?\n\x0b\x0c\r"
 UNKNOWN = "und"
@@ -76,6 +75,15 @@ def _extend(key: tuple, relation: pa.Table, frequent: pa.Table) -> pa.Table:
     return pa.Table.from_batches(wb.block_rows(_GROUPS, key[0].as_py(), places[follows], items, about))
 
 
+def _totals(seen: DataFrame, *key: str) -> DataFrame:
+    """Adds to each block's groups the ``total`` over all blocks, and an ``id`` that is the same in all.
+
+    The id is the least mark the group has in any block, so the row with that mark stands for the group.
+    """
+    same = Window.partitionBy(*key)
+    return seen.withColumn("total", F.sum("n").over(same)).withColumn("id", F.min("mark").over(same)).drop("n")
+
+
 def frequent_phrases(docs: DataFrame, longest: int, least: int) -> tuple[DataFrame, DataFrame]:
     """(phrases, totals) of ``docs`` (text, lang).
 
@@ -84,23 +92,22 @@ def frequent_phrases(docs: DataFrame, longest: int, least: int) -> tuple[DataFra
     """
     relation, seen = wb.split_rows(stored(_occurrences(docs), "occurrences", "zstd"))
     totals = stored(seen.groupBy("lang").agg(F.sum("n").alias("words")), "word-totals")
-    # A group's id is the least mark it has in any block, so the row with that mark stands for the group.
-    same = Window.partitionBy("lang", "word")
-    frequent = seen.withColumn("total", F.sum("n").over(same)).withColumn("id", F.min("mark").over(same))
-    frequent = stored(frequent.filter(F.col("total") >= least).drop("n"), "frequent-words")
-    known = frequent.filter("mark = id").select("id", "lang", F.col("word").alias("phrase"), F.col("word").alias("last"), F.col("total").alias("n"))
-    levels = [known.withColumn("length", F.lit(1))]
+    # Nearly all occurrences are of frequent words, so only longer groups are reduced to frequent ones.
+    words = stored(_totals(seen, "lang", "word"), "words")
+    known = words.filter((F.col("mark") == F.col("id")) & (F.col("total") >= least))
+    known = known.select("id", "lang", F.col("word").alias("phrase"), F.col("word").alias("last"), F.col("total").alias("n"))
+    levels, frequent = [known.withColumn("length", F.lit(1))], words
     for length in range(2, longest + 1):
         found = frequent.select(F.col("block").alias("of"), "item", "id")
         grown = relation.groupBy("block").cogroup(found.groupBy("of")).applyInArrow(_extend, from_arrow_schema(_GROUPS))
         relation, seen = wb.split_rows(stored(grown, "occurrences", "zstd"))
-        counted = seen.groupBy("first", "second").agg(F.sum("n").alias("n"), F.min("mark").alias("id")).filter(F.col("n") >= least)
+        frequent = stored(_totals(seen, "first", "second").filter(F.col("total") >= least), "frequent-groups")
         begin = known.select(F.col("id").alias("first"), "lang", F.col("phrase").alias("begin"))
         end = known.select(F.col("id").alias("second"), "last")
-        known = counted.join(begin, "first").join(end, "second").withColumn("phrase", F.concat_ws(" ", "begin", "last"))
-        known = stored(known.drop("begin"), "phrases")
+        known = frequent.filter("mark = id").select("id", "first", "second", F.col("total").alias("n"))
+        known = known.join(begin, "first").join(end, "second").withColumn("phrase", F.concat_ws(" ", "begin", "last"))
+        known = stored(known.drop("begin", "first", "second"), "phrases")
         levels.append(known.withColumn("length", F.lit(length)))
-        frequent = seen.join(broadcast_if_small(known.select("first", "second", "id")), ["first", "second"])
     phrases = reduce(DataFrame.union, [k.select("lang", "phrase", "length", "n") for k in levels])
     return phrases, totals
 
