@@ -98,8 +98,7 @@ def frequent_phrases(docs: DataFrame, longest: int, least: int) -> tuple[DataFra
     known = known.select("id", "lang", F.col("word").alias("phrase"), F.col("word").alias("last"), F.col("total").alias("n"))
     levels, frequent = [known.withColumn("length", F.lit(1))], words
     for length in range(2, longest + 1):
-        found = frequent.select(F.col("block").alias("of"), "item", "id")
-        grown = relation.groupBy("block").cogroup(found.groupBy("of")).applyInArrow(_extend, from_arrow_schema(_GROUPS))
+        grown = relation.groupBy("block").cogroup(wb.marked_places(frequent).groupBy("of")).applyInArrow(_extend, from_arrow_schema(_GROUPS))
         relation, seen = wb.split_rows(stored(grown, "occurrences", "zstd"))
         frequent = stored(_totals(seen, "first", "second").filter(F.col("total") >= least), "frequent-groups")
         begin = known.select(F.col("id").alias("first"), "lang", F.col("phrase").alias("begin"))

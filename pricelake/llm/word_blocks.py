@@ -20,6 +20,8 @@ from pricelake.llm.shingle_sets import mix
 
 #: Words after which a block is closed, and bytes of text looked at in one go.
 BLOCK_WORDS, WINDOW = 1 << 21, 1 << 20
+#: Bits for an item's number in a mark, which tells all items of all blocks apart.
+MARK_BITS = 26
 #: Items handed on at once.
 LISTED = 1 << 16
 _BASE = np.uint64(0x9E3779B97F4A7C15)
@@ -156,10 +158,16 @@ def first_block(partition: int) -> int:
 
 
 def split_rows(stored: DataFrame) -> tuple[DataFrame, DataFrame]:
-    """(occurrences, items) of a stored table of ``block_rows``; ``mark`` tells every item of every block apart."""
-    columns = stored.columns
-    items = stored.filter("item is not null").select("block", *columns[3:])
-    return stored.filter("places is not null").select(*columns[:3]), items.withColumn("mark", F.shiftleft("block", 26) + F.col("item"))
+    """(occurrences, items) of a stored table of ``block_rows``; items have a ``mark`` instead of block and item."""
+    head, item = stored.columns[:3], stored.columns[4:]
+    mark = (F.shiftleft("block", MARK_BITS) + F.col("item")).alias("mark")
+    return stored.filter("places is not null").select(*head), stored.filter("item is not null").select(mark, *item)
+
+
+def marked_places(items: DataFrame) -> DataFrame:
+    """(of, item, id): the block and number of each row's ``mark``, with its ``id``."""
+    of = F.shiftright("mark", MARK_BITS)
+    return items.select(of.alias("of"), (F.col("mark") - F.shiftleft(of, MARK_BITS)).cast("int").alias("item"), "id")
 
 
 def places_and_items(relation: pa.Table) -> tuple[np.ndarray, np.ndarray]:
