@@ -4,6 +4,7 @@ from __future__ import annotations
 
 import json
 import unicodedata
+from collections.abc import Mapping
 
 from pyspark.sql import Column
 from pyspark.sql import functions as F
@@ -21,11 +22,11 @@ def strip_space(text: Column) -> Column:
     return F.regexp_replace(text, r"(?U)^\s+|\s+$", "")
 
 
-def currency_code(text: Column) -> Column:
+def currency_code(text: Column, aliases: Mapping[str, str] = CURRENCY_ALIASES) -> Column:
     """Trimmed upper-case code; three letters pass, known aliases map, else NULL."""
     t = F.upper(strip_space(text))
     mapped = F.lit(None).cast("string")
-    for alias, code in CURRENCY_ALIASES.items():
+    for alias, code in aliases.items():
         mapped = F.when(t == F.lit(alias), F.lit(code)).otherwise(mapped)
     return F.when(t.rlike("^[A-Z]{3}$"), t).otherwise(mapped)
 

@@ -16,6 +16,7 @@ from pyspark.sql import functions as F
 
 from pricelake.operators import clean as cl
 from pricelake.operators import dimensions as dims
+from pricelake.operators import linking as ln
 from pricelake.operators import maintenance as mt
 from pricelake.operators import offers as off
 from pricelake.operators.feeds import audit as faudit
@@ -26,14 +27,16 @@ from pricelake.operators.feeds import mathem as fmat
 from pricelake.plans import analytics as an
 from pricelake.plans import extract as ex
 from pricelake.plans import ingest as ing
+from pricelake.plans import price_levels as lv
 from pricelake.plans import queries as q
 from pricelake.plans import reports as rp
+from pricelake.plans import shopping as sh
 from pricelake.schemas import FEED_ITEMS
 from pricelake.session import run_folder
 from pricelake.sources import captures as cap
 from pricelake.sources import tables as tb
 from pricelake.sources.catalog_io import catalog_roundtrip as _roundtrip
-from pricelake.sources.catalog_io import write_by_date, write_catalog, write_table
+from pricelake.sources.catalog_io import read_catalog, write_by_date, write_catalog, write_table
 from pricelake.streaming import feed as fst
 
 # The instant the catalogue-snapshot questions are asked at: the end of its last week.
@@ -479,3 +482,50 @@ def stream_run_volume(spark: SparkSession, folder: str) -> DataFrame:
     result = f"{root}/run_volume"
     fst.start_run_volume_stream(fst.feed_stream(spark, folder, FEED_FILES), result, checkpoint).awaitTermination()
     return spark.read.parquet(result)
+
+
+# ---------------------------------------------------------------- products under several names
+
+
+def link_products(spark: SparkSession, folder: str) -> DataFrame:
+    """Groups of products that share a barcode or a shop's SKU, over any number of steps."""
+    return ln.link_products(_feed(spark, folder))
+
+
+def merge_split_products(spark: SparkSession, folder: str) -> DataFrame:
+    """Merges spelling variants in the catalogue after loading the feed.
+
+    Writes the merged catalogue as a new version, with ``merged_products`` (removed and kept ids) beside it.
+    """
+    out = run_folder(spark, "merge-products")
+    ing.ingest_batch(_catalog(spark, folder), _feed(spark, folder), f"{out}/loaded")
+    before = read_catalog(spark, f"{out}/loaded/catalog")
+    result = ln.merge_split_products(before)
+    write_catalog(result.catalog, f"{out}/catalog")
+    result.merged.write.parquet(f"{out}/merged_products.parquet")
+    return ln.merge_report(before, read_catalog(spark, f"{out}/catalog"), spark.read.parquet(f"{out}/merged_products.parquet"))
+
+
+# ---------------------------------------------------------------- price levels, shopping and feed health
+
+SHOPPING_LIST = {"mjölk": 3, "yoghurt": 2, "ägg": 1, "ost": 1, "grönsaker": 2, "frukt": 2}
+
+
+def price_index_per_store_week(spark: SparkSession, folder: str) -> DataFrame:
+    return lv.price_index_per_store_week(_catalog(spark, folder))
+
+
+def price_quantiles_by_store_week(spark: SparkSession, folder: str) -> DataFrame:
+    return lv.price_quantiles_by_store_week(_catalog(spark, folder))
+
+
+def shopping_list_costs(spark: SparkSession, folder: str, wanted=None) -> DataFrame:
+    return sh.shopping_list_costs(_catalog(spark, folder), SHOPPING_LIST if wanted is None else wanted)
+
+
+def nutrient_for_money(spark: SparkSession, folder: str, nutrient: str = "protein") -> DataFrame:
+    return sh.nutrient_for_money(_catalog(spark, folder), nutrient)
+
+
+def feed_field_health(spark: SparkSession, folder: str, min_ratio: float = 0.5) -> DataFrame:
+    return rp.feed_field_health(_feed(spark, folder), min_ratio)

@@ -8,12 +8,14 @@ exact copies sharing ``seq``.
 
 from __future__ import annotations
 
+from collections.abc import Mapping, Sequence
+
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from pricelake.functions.amounts import amount_overflows, parse_amount
 from pricelake.functions.jsontext import json_kind, nonempty
-from pricelake.functions.text import currency_code
+from pricelake.functions.text import CURRENCY_ALIASES, currency_code
 
 # Stores whose availability flag means "sold out" when true.
 OUT_OF_STOCK_FLAG_STORES = ("hemkop", "willys")
@@ -62,9 +64,18 @@ def availability_text(raw: Column, store: Column, flag_stores=OUT_OF_STOCK_FLAG_
     )
 
 
-def clean_items(items: DataFrame, flag_stores=OUT_OF_STOCK_FLAG_STORES, dedup: bool = True) -> DataFrame:
+def clean_items(
+    items: DataFrame,
+    flag_stores=OUT_OF_STOCK_FLAG_STORES,
+    dedup: bool = True,
+    currency_aliases: Mapping[str, str] = CURRENCY_ALIASES,
+    keep: Sequence[str] = (),
+) -> DataFrame:
     """Typed items, one per ``seq``, with ``overflow`` set for amounts too large to store.
 
+    ``currency_aliases`` maps upper-case spellings that are not three letters to currency codes. ``keep`` names feed columns
+    to carry along as they are.
+
     ``run_id`` and the raw ``price_text`` are carried beside the cleaned
     columns for per-run reporting and quarantine. A stream removes repeated
     deliveries in its own state store and passes ``dedup=False``.
@@ -86,13 +97,14 @@ def clean_items(items: DataFrame, flag_stores=OUT_OF_STOCK_FLAG_STORES, dedup: b
         parse_amount(F.col("unit_quantity"), 4).alias("unit_quantity"),
         F.coalesce(unit_name, unit_abbrev).alias("unit_name"),
         F.coalesce(unit_abbrev, unit_name).alias("unit_abbrev"),
-        currency_code(F.col("currency")).alias("currency_code"),
+        currency_code(F.col("currency"), currency_aliases).alias("currency_code"),
         "quantity_type",
         availability_text(F.col("availability"), F.col("store"), flag_stores).alias("availability"),
         "nutrition",
         overflow.alias("overflow"),
         "run_id",
         F.col("price").alias("price_text"),
+        *keep,
     )
 
 
