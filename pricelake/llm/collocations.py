@@ -75,15 +75,6 @@ def _extend(key: tuple, relation: pa.Table, frequent: pa.Table) -> pa.Table:
     return pa.Table.from_batches(wb.block_rows(_GROUPS, key[0].as_py(), places[follows], items, about))
 
 
-def _totals(seen: DataFrame, *key: str) -> DataFrame:
-    """Adds to each block's groups the ``total`` over all blocks, and an ``id`` that is the same in all.
-
-    The id is the least mark the group has in any block, so the row with that mark stands for the group.
-    """
-    same = Window.partitionBy(*key)
-    return seen.withColumn("total", F.sum("n").over(same)).withColumn("id", F.min("mark").over(same)).drop("n")
-
-
 def frequent_phrases(docs: DataFrame, longest: int, least: int) -> tuple[DataFrame, DataFrame]:
     """(phrases, totals) of ``docs`` (text, lang).
 
@@ -93,14 +84,14 @@ def frequent_phrases(docs: DataFrame, longest: int, least: int) -> tuple[DataFra
     relation, seen = wb.split_rows(stored(_occurrences(docs), "occurrences", "zstd"))
     totals = stored(seen.groupBy("lang").agg(F.sum("n").alias("words")), "word-totals")
     # Nearly all occurrences are of frequent words, so only longer groups are reduced to frequent ones.
-    words = stored(_totals(seen, "lang", "word"), "words")
+    words = stored(wb.with_totals(seen, "lang", "word"), "words")
     known = words.filter((F.col("mark") == F.col("id")) & (F.col("total") >= least))
     known = known.select("id", "lang", F.col("word").alias("phrase"), F.col("word").alias("last"), F.col("total").alias("n"))
     levels, frequent = [known.withColumn("length", F.lit(1))], words
     for length in range(2, longest + 1):
         grown = relation.groupBy("block").cogroup(wb.marked_places(frequent).groupBy("of")).applyInArrow(_extend, from_arrow_schema(_GROUPS))
         relation, seen = wb.split_rows(stored(grown, "occurrences", "zstd"))
-        frequent = stored(_totals(seen, "first", "second").filter(F.col("total") >= least), "frequent-groups")
+        frequent = stored(wb.with_totals(seen, "first", "second").filter(F.col("total") >= least), "frequent-groups")
         begin = known.select(F.col("id").alias("first"), "lang", F.col("phrase").alias("begin"))
         end = known.select(F.col("id").alias("second"), "last")
         known = frequent.filter("mark = id").select("id", "first", "second", F.col("total").alias("n"))

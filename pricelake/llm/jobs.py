@@ -17,6 +17,7 @@ from pricelake.llm import (
     decontaminate,
     hamming_search,
     language_id,
+    language_model,
     near_dedup,
     secret_scan,
     token_store,
@@ -92,3 +93,8 @@ def nearest_codes(spark: SparkSession, folder: str) -> DataFrame:
 def phrase_collocations(spark: SparkSession, folder: str) -> DataFrame:
     """The strongest fixed phrases of each language, for vocabularies and for spotting boilerplate."""
     return collocations.mine_collocations(_table(spark, folder, "documents"))
+
+
+def document_likelihoods(spark: SparkSession, folder: str) -> DataFrame:
+    """How well a language model of the corpus predicts each document; very low scores per token mark unusual text."""
+    return language_model.score_documents(_table(spark, folder, "documents"))

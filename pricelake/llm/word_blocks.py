@@ -13,7 +13,7 @@ from collections.abc import Iterator
 import numpy as np
 import pyarrow as pa
 import zstandard
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from pricelake.llm.shingle_sets import mix
@@ -164,6 +164,15 @@ def split_rows(stored: DataFrame) -> tuple[DataFrame, DataFrame]:
     return stored.filter("places is not null").select(*head), stored.filter("item is not null").select(mark, *item)
 
 
+def with_totals(seen: DataFrame, *key: str) -> DataFrame:
+    """Adds to each block's groups the ``total`` over all blocks, and an ``id`` that is the same in all.
+
+    The id is the least mark the group has in any block, so the row with that mark stands for the group.
+    """
+    same = Window.partitionBy(*key)
+    return seen.withColumn("total", F.sum("n").over(same)).withColumn("id", F.min("mark").over(same)).drop("n")
+
+
 def marked_places(items: DataFrame) -> DataFrame:
     """(of, item, id): the block and number of each row's ``mark``, with its ``id``."""
     of = F.shiftright("mark", MARK_BITS)
