@@ -84,9 +84,10 @@ def frequent_phrases(docs: DataFrame, longest: int, least: int) -> tuple[DataFra
     relation, seen = wb.split_rows(stored(_occurrences(docs), "occurrences", "zstd"))
     totals = stored(seen.groupBy("lang").agg(F.sum("n").alias("words")), "word-totals")
     # Nearly all occurrences are of frequent words, so only longer groups are reduced to frequent ones.
-    words = stored(wb.with_totals(seen, "lang", "word"), "words")
-    known = words.filter((F.col("mark") == F.col("id")) & (F.col("total") >= least))
-    known = known.select("id", "lang", F.col("word").alias("phrase"), F.col("word").alias("last"), F.col("total").alias("n"))
+    words = wb.with_totals(seen, "lang", "word")
+    stands = (F.col("mark") == F.col("id")) & (F.col("total") >= least)
+    words = stored(words.select("mark", "id", "total", "lang", F.when(stands, F.col("word")).alias("word")), "words", "zstd")
+    known = words.filter("word is not null").select("id", "lang", F.col("word").alias("phrase"), F.col("word").alias("last"), F.col("total").alias("n"))
     levels, frequent = [known.withColumn("length", F.lit(1))], words
     for length in range(2, longest + 1):
         grown = relation.groupBy("block").cogroup(wb.marked_places(frequent).groupBy("of")).applyInArrow(_extend, from_arrow_schema(_GROUPS))

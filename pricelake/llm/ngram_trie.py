@@ -19,6 +19,8 @@ import numpy as np
 #: Decades of probability that a byte tells apart; rounding is always down, so probabilities never add up to more than 1.
 DECADES = 8.0
 _DISCOUNT = 0.75
+#: Queries answered at once, few enough to stay in the processor's cache.
+QUERIES = 1 << 14
 
 
 def quantised(shares: np.ndarray) -> np.ndarray:
@@ -55,18 +57,21 @@ def _zero(level: dict[str, np.ndarray], number: np.ndarray) -> np.ndarray:
 
 
 def _find(level: dict[str, np.ndarray], keys: np.ndarray) -> np.ndarray:
-    """Number of entries below each key."""
-    width = 8 * level["low"].itemsize
-    high = np.minimum(keys >> width, int(level["zeros"][-1]) - 1)
+    """The entry of each key, or -1."""
+    low, width = level["low"], 8 * level["low"].itemsize
+    high = keys >> width
+    able = np.flatnonzero(high < int(level["zeros"][-1]))
+    high, wanted = high[able], (keys[able] & ((1 << width) - 1)).astype(low.dtype)
     # Before the zero with number h stand all entries whose high part is at most h.
-    last = _zero(level, high) - high
-    first = np.where(high > 0, _zero(level, np.maximum(high - 1, 0)) - high + 1, 0)
-    wanted = keys - (high << width)
+    end = _zero(level, high) - high
+    first, last = np.where(high > 0, _zero(level, np.maximum(high - 1, 0)) - high + 1, 0), end
     while (open_ := first < last).any():
-        middle = (first + last) // 2
-        less = open_ & (level["low"][np.minimum(middle, len(level["low"]) - 1)] < wanted)
-        first, last = np.where(less, middle + 1, first), np.where(open_ & ~less, middle, last)
-    return first
+        middle = (first + last) >> 1
+        less = open_ & (low[np.minimum(middle, len(low) - 1)] < wanted)
+        first, last = np.where(less, middle + 1, first), np.where(less, last, np.minimum(middle, last))
+    found = np.full(len(keys), -1)
+    found[able] = np.where((first < end) & (low[np.minimum(first, len(low) - 1)] == wanted), first, -1)
+    return found
 
 
 class NgramTrie:
@@ -93,15 +98,16 @@ class NgramTrie:
         ``successor`` is an entry of level k - 1, and ``last`` the context without its first word, one level further up.
         """
         level, span = self.level(k), self.spans[k]
-        found = np.full(len(context), -1)
-        able = np.flatnonzero((context >= 0) & (successor >= 0))
-        if not len(able) or not len(level["low"]):
-            return found
-        relative = successor[able] if k == 2 else successor[able] - self.arrays[f"{k - 1}/first"][last[able]]
-        keys = context[able] * span + relative
-        at = _find(level, keys)
-        # The entry there is the key itself only if one more entry lies below the next key.
-        found[able] = np.where(_find(level, keys + 1) > at, at, -1)
+        found = np.full(len(context), -1, np.int32)
+        able = np.flatnonzero((context >= 0) & (successor >= 0)) if len(level["low"]) else []
+        for start in range(0, len(able), QUERIES):
+            at = able[start : start + QUERIES]
+            relative = successor[at].astype(np.int64)
+            if k > 2:
+                relative -= self.arrays[f"{k - 1}/first"][last[at]]
+            # A successor past the span is no successor of any context.
+            inside = relative < span
+            found[at[inside]] = _find(level, context[at[inside]].astype(np.int64) * span + relative[inside])
         return found
 
 
