@@ -37,15 +37,15 @@ def byte_set(characters: str) -> np.ndarray:
     return table
 
 
-def pack(values: np.ndarray) -> bytes:
-    """32-bit integers, compressed by byte plane: small values leave planes of zeros."""
-    planes = np.ascontiguousarray(values.astype("<u4").view(np.uint8).reshape(-1, 4).T)
+def pack(values: np.ndarray, size: int = 4) -> bytes:
+    """Integers of ``size`` bytes, compressed by byte plane: small or rising values leave planes that hardly vary."""
+    planes = np.ascontiguousarray(values.astype(f"<u{size}").view(np.uint8).reshape(-1, size).T)
     return zstandard.compress(planes.tobytes(), 1)
 
 
-def unpack(data: bytes) -> np.ndarray:
-    planes = np.frombuffer(zstandard.decompress(data), np.uint8).reshape(4, -1)
-    return np.ascontiguousarray(planes.T).view("<u4").ravel().astype(np.int64)
+def unpack(data: bytes, size: int = 4) -> np.ndarray:
+    planes = np.frombuffer(zstandard.decompress(data), np.uint8).reshape(size, -1)
+    return np.ascontiguousarray(planes.T).view(f"<u{size}").ravel().astype(np.int64 if size == 4 else np.uint64)
 
 
 def text_bytes(texts: pa.Array) -> tuple[np.ndarray, np.ndarray]:
