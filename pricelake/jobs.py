@@ -449,7 +449,7 @@ def _stream_folders(spark, purpose):
 def _run_catalog_stream(spark: SparkSession, folder: str, purpose: str) -> tuple[fst.CatalogStream, str]:
     root, checkpoint = _stream_folders(spark, purpose)
     stream = fst.CatalogStream(initial_catalog=folder, output_root=f"{root}/out")
-    query = stream.start(fst.feed_stream(spark, folder, FEED_FILES), checkpoint)
+    query = stream.start(fst.feed_stream(spark, folder, FEED_FILES, dedup=False), checkpoint)
     query.awaitTermination()
     return stream, root
 

@@ -1,12 +1,15 @@
 """Streams over landed feed files, and the per-micro-batch catalogue load.
 
-Every stream reads Parquet feed files as they land and removes repeated
-deliveries with a streaming ``dropDuplicates("seq")``, whose state lives in
-the checkpointed state store, so a copy landing in a later micro-batch is
-dropped too.
+Every stream reads Parquet feed files as they land and counts repeated
+deliveries once, also when a copy lands in a later micro-batch. The catalogue
+stream looks them up in its log of seen rows, which is stored by range of
+``seq``: a batch reads only the ranges it touches, and the stream itself keeps
+no state. The other streams remove them with ``dropDuplicates("seq")``.
 
 The catalogue stream applies each micro-batch with ``foreachBatch`` exactly
-as a batch load, to the version the previous micro-batch committed. Each
+as a batch load, to the version the previous micro-batch committed. Offers are
+stored in buckets, of which a version writes only those with changed offers
+and refers to earlier versions for the rest. Each
 version appends its own history part; once a version would list
 ``max_history_parts`` parts, its history is written as one part instead. Micro-
 batch ``n`` writes only under its own ``epoch=n`` folders (overwriting them if
@@ -20,29 +23,42 @@ from __future__ import annotations
 from dataclasses import dataclass
 
 from pyspark.errors import AnalysisException
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
 
 from pricelake.operators import offers as off
-from pricelake.operators.clean import rejected_items
+from pricelake.operators.clean import distinct_observations, rejected_items
 from pricelake.operators.skew import DEFAULT_HOT_SHARE
-from pricelake.plans.ingest import COUNT_COLUMNS, plan_load, validated_feed
+from pricelake.plans.ingest import COUNT_COLUMNS, LoadResult, plan_load, validated_feed
 from pricelake.plans.reports import OFFER_IDENTITY
 from pricelake.schemas import FEED_ITEMS
-from pricelake.sources.catalog_io import read_catalog, write_by_date, write_catalog
+from pricelake.sources.catalog_io import (
+    offer_bucket,
+    offer_buckets,
+    read_catalog,
+    read_offer_buckets,
+    write_by_date,
+    write_catalog,
+    write_offer_buckets,
+)
 
 
 def feed_stream(
-    spark: SparkSession, source: str, file_pattern: str | None = None, max_files_per_trigger: int | None = None
+    spark: SparkSession,
+    source: str,
+    file_pattern: str | None = None,
+    max_files_per_trigger: int | None = None,
+    dedup: bool = True,
 ) -> DataFrame:
-    """Feed rows of the Parquet files landing in ``source``, each ``seq`` once."""
+    """Feed rows of the Parquet files landing in ``source``; with ``dedup``, each ``seq`` once."""
     reader = spark.readStream.schema(FEED_ITEMS)
     if file_pattern:
         reader = reader.option("pathGlobFilter", file_pattern)
     if max_files_per_trigger:
         reader = reader.option("maxFilesPerTrigger", str(max_files_per_trigger))
-    return reader.parquet(source).dropDuplicates(["seq"])
+    rows = reader.parquet(source)
+    return rows.dropDuplicates(["seq"]) if dedup else rows
 
 
 def _read_or_none(spark: SparkSession, path: str) -> DataFrame | None:
@@ -65,6 +81,9 @@ class CatalogStream:
     hot_share: float = DEFAULT_HOT_SHARE
     # A version whose history has this many parts is written with its history as one part.
     max_history_parts: int = 64
+    # Parts that offers are stored in, and feed positions that share a folder in the log of seen rows.
+    offer_buckets: int = 64
+    seen_range: int = 1 << 24
 
     @property
     def commits_path(self) -> str:
@@ -87,19 +106,45 @@ class CatalogStream:
         latest = None if commits is None else commits.agg(F.max("epoch")).first()[0]
         return self.initial_catalog if latest is None else f"{self.version_path(latest)}/catalog"
 
+    def _seq_range(self) -> Column:
+        return F.floor(F.col("seq") / self.seen_range).cast("long")
+
+    def unseen(self, batch: DataFrame, epoch: int) -> DataFrame:
+        """The rows of ``batch`` that no earlier micro-batch held, each once."""
+        batch = distinct_observations(batch)
+        seen = self._committed_log(batch.sparkSession, "seen", before=epoch)
+        if seen is None:
+            return batch
+        # Positions rise with time, so a batch touches few ranges; only their folders are read.
+        ranges = [r for (r,) in batch.select(self._seq_range()).distinct().collect()]
+        return batch.join(seen.filter(F.col("seq_range").isin(ranges)).select("seq"), "seq", "left_anti")
+
+    def _write_offers(self, result: LoadResult, version: str, folder: str) -> None:
+        """Write the buckets whose offers ``result`` changes; ``version`` is the catalogue it was loaded onto."""
+        spark = result.keyed.sparkSession
+        kept = offer_buckets(spark, version)
+        offers = result.catalog.store_products
+        if kept:
+            bucket = offer_bucket(F.col("store_product_id"), self.offer_buckets)
+            touched = [b for (b,) in result.keyed.filter("not stale").select(bucket).distinct().collect()]
+            stored = read_offer_buckets(spark, [kept.pop(b) for b in touched if b in kept])
+            offers = off.upsert_offers(result.catalog.with_tables(store_products=stored), result.keyed)
+        write_offer_buckets(offers, folder, self.offer_buckets, kept, mode="overwrite")
+
     def apply(self, batch: DataFrame, epoch: int) -> None:
         """Load one micro-batch onto the previous committed version; safe to replay."""
         spark = batch.sparkSession
-        base = read_catalog(spark, self.latest_version(spark, before=epoch))
+        version = self.latest_version(spark, before=epoch)
+        base = read_catalog(spark, version)
         if len(base.history_parts) >= self.max_history_parts:
             base = base.with_tables(product_availability_history=base.history)
-        result = plan_load(base, batch, hot_share=self.hot_share)
+        result = plan_load(base, self.unseen(batch, epoch), hot_share=self.hot_share)
         out = self.version_path(epoch)
-        write_catalog(result.catalog, f"{out}/catalog", mode="overwrite")
+        write_catalog(result.catalog, f"{out}/catalog", mode="overwrite", leave_out=("store_products",))
+        self._write_offers(result, version, f"{out}/catalog")
         validated = result.validated
-        validated.select("seq", "store", "run_id", "accepted", "reason").write.mode("overwrite").parquet(
-            f"{self.output_root}/seen/epoch={epoch}"
-        )
+        seen = validated.select("seq", "store", "run_id", "accepted", "reason", self._seq_range().alias("seq_range"))
+        seen.repartition("seq_range").write.mode("overwrite").partitionBy("seq_range").parquet(f"{self.output_root}/seen/epoch={epoch}")
         result.keyed.select(
             "seq", "store", "run_id", "store_product_id", "is_new_offer", "stale"
         ).write.mode("overwrite").parquet(f"{self.output_root}/applied/epoch={epoch}")
@@ -126,9 +171,9 @@ class CatalogStream:
         writer = writer.trigger(availableNow=True) if available_now else writer.trigger(processingTime=processing_time or "1 minute")
         return writer.start()
 
-    def _committed_log(self, spark: SparkSession, name: str) -> DataFrame | None:
+    def _committed_log(self, spark: SparkSession, name: str, before: int | None = None) -> DataFrame | None:
         log = _read_or_none(spark, f"{self.output_root}/{name}")
-        commits = self.committed(spark)
+        commits = self.committed(spark, before)
         if log is None or commits is None:
             return None
         return log.join(commits, "epoch", "left_semi")
