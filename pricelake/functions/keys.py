@@ -7,7 +7,9 @@ same id, whatever the partitioning or retry.
 
 from __future__ import annotations
 
-from pyspark.sql import Column
+from itertools import accumulate
+
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 
@@ -23,3 +25,18 @@ def null_safe_on(left, right, columns) -> Column:
         term = left[name].eqNullSafe(right[name])
         cond = term if cond is None else cond & term
     return cond
+
+
+def numbered(df: DataFrame, column: str, order: list[str], first: int = 0) -> DataFrame:
+    """``df`` with ``column`` counting its rows in ``order``, from ``first`` on.
+
+    Rows are sorted by range over all tasks. Each then needs only the number of rows in the ranges before its own.
+    """
+    placed = df.repartitionByRange(*order).sortWithinPartitions(*order)
+    placed = placed.withColumn("__place", F.monotonically_increasing_id()).checkpoint()
+    task = F.shiftright("__place", 33)
+    sizes = sorted(placed.groupBy(task.alias("task")).count().collect())  # one row per task
+    before = accumulate((n for _, n in sizes), initial=first)
+    starts = F.create_map(*[F.lit(x).cast("bigint") for (t, _), n in zip(sizes, before) for x in (t, n)]) if sizes else F.lit(None)
+    place = F.col("__place") - F.shiftleft(task, 33)
+    return placed.withColumn(column, place + (starts[task] if sizes else F.lit(first))).drop("__place")

@@ -5,6 +5,7 @@ import pytest
 from pyspark.sql import functions as F
 
 from pricelake.operators.clean import clean_items, validate_items
+from pricelake.operators.dimensions import new_availability_statuses
 from tests.rows import feed_frame, feed_row
 
 
@@ -41,6 +42,25 @@ def test_currency(spark, text, expected):
     assert cleaned(spark, currency=text).currency_code == expected
 
 
+def test_currency_spellings_can_be_given(spark):
+    rows = [feed_row(i, currency=text) for i, text in enumerate(["kr", "€", " crowns ", "nok"])]
+    found = clean_items(feed_frame(spark, rows), currency_aliases={"€": "EUR", "CROWNS": "SEK"}).orderBy("seq").collect()
+    assert [r.currency_code for r in found] == [None, "EUR", "SEK", "NOK"]
+
+
+def test_new_availability_statuses(spark):
+    """Each cleaned status of an accepted item once, unless the lookup has it; shops that send a sold-out flag mean the opposite."""
+    rows = [
+        feed_row(1, availability="true"), feed_row(2, availability="true", store="willys"), feed_row(3, availability='"few left"'),
+        feed_row(4, availability='{"code": "", "description": "on order"}'), feed_row(5, availability='"few left"', store="ica"),
+        feed_row(6, availability="null"), feed_row(7, availability=None), feed_row(8, availability='"refused"', name=""),
+    ]
+    known = spark.createDataFrame([(4, "available", None)], "availability_status_id bigint, name string, description string")
+    accepted = validate_items(clean_items(feed_frame(spark, rows))).filter("accepted")
+    added = new_availability_statuses(known, accepted).collect()
+    assert sorted(r.name for r in added) == ["few left", "on order", "unavailable"]
+
+
 @pytest.mark.parametrize(
     "store, text, expected",
     [

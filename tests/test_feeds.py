@@ -7,6 +7,7 @@ shop's pages and APIs send.
 import datetime as dt
 import json
 
+from pricelake.functions.keys import numbered
 from pricelake.operators.feeds import audit, axfood, coop, ica, mathem
 from pricelake.plans.extract import extract_items
 from pricelake.schemas import CAPTURES, CATEGORY_CODES
@@ -167,7 +168,26 @@ def test_extract_items_unites_dialects(spark):
     ])
     rows = extract_items(df, codes(spark)).collect()
     assert sorted(r.store for r in rows) == ["coop", "mathem", "willys"]
-    assert len({r.seq for r in rows}) == 3
+    assert sorted(r.seq for r in rows) == [0, 1, 2]
+
+
+def test_items_are_numbered_by_capture_and_position(spark):
+    """Capture numbers may be of any size, such as times in nanoseconds."""
+    rows = [(7 * 10**18 + i // 3, i % 3, i) for i in range(60)]
+    df = spark.createDataFrame(rows[::-1], "capture bigint, position int, want bigint").repartition(7)
+    got = numbered(df, "seq", ["capture", "position"], first=100).collect()
+    assert len(got) == 60 and all(r.seq == r.want + 100 for r in got)
+    assert numbered(df.limit(0), "seq", ["capture"]).columns == ["capture", "position", "want", "seq"]
+
+
+def test_category_with_its_own_path_takes_the_smallest_chain(spark):
+    """X is reached through z (with the smaller path) and through a; Y below it has a path of its own."""
+    roots = spark.createDataFrame([("s", "z", "1"), ("s", "a", "2")], "store string, id string, path string")
+    links = [("s", "z", "X", None, "x"), ("s", "a", "X", None, "x"), ("s", "X", "Y", "own/y", "y"), ("s", "X", "W", None, "w")]
+    edges = spark.createDataFrame(links, "store string, parent_id string, child_id string, fixed_path string, suffix string")
+    got = {r.id: (r.path, list(r.chain)) for r in audit.shortest_routes(roots, edges).collect()}
+    assert got["X"] == ("1/x", ["z", "X"]) and got["W"] == ("1/x/w", ["z", "X", "W"])
+    assert got["Y"] == ("own/y", ["a", "X", "Y"])
 
 
 def test_category_tree_takes_the_shortest_route_and_ends_cycles(spark):

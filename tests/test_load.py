@@ -8,10 +8,11 @@ from pyspark.errors import AnalysisException
 
 from pricelake.catalog import TABLES
 from pricelake.operators.clean import clean_items, validate_items
+from pricelake.plans.extract import refresh_from_captures
 from pricelake.plans.ingest import plan_load
 from pricelake.schemas import CATALOG_SCHEMAS
 from pricelake.sources.catalog_io import catalog_roundtrip, read_catalog, write_catalog
-from pricelake.sources.tables import feed_items, load_catalog
+from pricelake.sources.tables import captures, category_codes, feed_items, load_catalog
 from tests.conftest import data_root
 from tests.model import model_load
 from tests.rows import T0, feed_frame, feed_row
@@ -180,3 +181,13 @@ def test_a_removed_history_part_is_reported(spark, scratch):
     os.rename(catalog.history_parts[0], moved)
     with pytest.raises(AnalysisException):
         read_catalog(spark, os.path.join(folder, "1"))
+
+
+def test_refreshing_twice_applies_every_item(spark, scratch):
+    """The same responses landed again are a new run: their items count as newer than what the first load stored."""
+    folder = os.path.join(data_root(), "sf0.001")
+    landed = captures(spark, folder), category_codes(spark, folder)
+    first = refresh_from_captures(load_catalog(spark, folder), *landed, f"{scratch}/first").collect()
+    again = refresh_from_captures(read_catalog(spark, f"{scratch}/first/catalog"), *landed, f"{scratch}/again").collect()
+    assert first and {r.store: r.applied for r in again} == {r.store: r.applied for r in first}
+    assert all(r.stale == 0 for r in first + again)
