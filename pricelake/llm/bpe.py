@@ -38,8 +38,8 @@ WORD_END = 0xE000
 LONG_PIECE, LEAF = 4096, 1024
 #: Tokens that must agree on each side of a re-encoded window.
 AGREE = 4
-#: Encoded pieces remembered per task before those not met again are forgotten.
-REMEMBERED = 500_000
+#: Encoded pieces remembered per task before those not met again are forgotten, and characters of the longest remembered.
+REMEMBERED, LONGEST_REMEMBERED = 500_000, 64
 
 
 def _byte_characters() -> np.ndarray:
@@ -93,7 +93,11 @@ class BpeEncoder:
         for piece in new:
             if piece not in self.seen:
                 self.seen[piece] = np.array(self.encode_unsplit(piece), "<u4").tobytes()
-        return [np.frombuffer(b"".join(map(self.seen.__getitem__, pieces)), "<u4") for pieces in cut]
+        ids = [np.frombuffer(b"".join(map(self.seen.__getitem__, pieces)), "<u4") for pieces in cut]
+        for piece in every:
+            if len(piece) > LONGEST_REMEMBERED:
+                del self.seen[piece]
+        return ids
 
     def encode_unsplit(self, text: str) -> list[int]:
         """Ids of a text without inner white space, by tree concatenation of its long pre-tokens."""

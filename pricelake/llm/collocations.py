@@ -22,7 +22,7 @@ from pyspark.sql import functions as F
 from pyspark.sql.pandas.types import from_arrow_schema
 
 from pricelake.llm import word_blocks as wb
-from pricelake.llm.frames import ROWS_AT_ONCE, stored
+from pricelake.llm.frames import ROWS_AT_ONCE, WorkingTables, stored
 
 BLANKS, BREAKS = " \t", ".,;:!?\n\x0b\x0c\r"
 UNKNOWN = "und"
@@ -81,7 +81,8 @@ def frequent_phrases(docs: DataFrame, longest: int, least: int) -> tuple[DataFra
     ``phrases`` has lang, phrase, length and n of every phrase of up to ``longest`` words that occurs ``least`` times in its
     language, ``totals`` lang and words, the number of all word occurrences.
     """
-    relation, seen = wb.split_rows(stored(_occurrences(docs), "occurrences", "zstd"))
+    tables = WorkingTables(docs.sparkSession, "occurrences")
+    relation, seen = wb.split_rows(tables.store(_occurrences(docs)))
     totals = stored(seen.groupBy("lang").agg(F.sum("n").alias("words")), "word-totals")
     # Nearly all occurrences are of frequent words, so only longer groups are reduced to frequent ones.
     words = wb.with_totals(seen, "lang", "word")
@@ -91,7 +92,7 @@ def frequent_phrases(docs: DataFrame, longest: int, least: int) -> tuple[DataFra
     levels, frequent = [known.withColumn("length", F.lit(1))], words
     for length in range(2, longest + 1):
         grown = relation.groupBy("block").cogroup(wb.marked_places(frequent).groupBy("of")).applyInArrow(_extend, from_arrow_schema(_GROUPS))
-        relation, seen = wb.split_rows(stored(grown, "occurrences", "zstd"))
+        relation, seen = wb.split_rows(tables.store(grown))
         frequent = stored(wb.with_totals(seen, "first", "second").filter(F.col("total") >= least), "frequent-groups")
         begin = known.select(F.col("id").alias("first"), "lang", F.col("phrase").alias("begin"))
         end = known.select(F.col("id").alias("second"), "last")

@@ -73,12 +73,29 @@ def keep_texts(df: DataFrame, column: str, make: Callable[[], Callable[[str | No
     return df.mapInArrow(run, df.schema)
 
 
-def stored(df: DataFrame, purpose: str, codec: str = "snappy") -> DataFrame:
-    """``df`` written as Parquet to the shared checkpoint folder and read back.
+def stored(df: DataFrame, purpose: str, codec: str = "snappy", path: str | None = None) -> DataFrame:
+    """``df`` written as Parquet to the shared checkpoint folder (or to ``path`` there) and read back.
 
     Later steps then depend on files that outlive an executor, not on its memory or local disk.
     """
     spark: SparkSession = df.sparkSession
-    path = run_folder(spark, purpose)
+    path = path or run_folder(spark, purpose)
     df.write.parquet(path, compression=codec)
     return spark.read.schema(df.schema).parquet(path)
+
+
+class WorkingTables:
+    """Large tables of one computation, each of which only the next step reads, so that one is kept at a time."""
+
+    def __init__(self, spark: SparkSession, purpose: str):
+        self.spark, self.purpose, self.made = spark, purpose, []
+
+    def store(self, df: DataFrame) -> DataFrame:
+        """Stores ``df`` and then removes the table stored before it."""
+        path = run_folder(self.spark, self.purpose)
+        table = stored(df, self.purpose, "zstd", path)
+        for old in self.made:
+            place = self.spark._jvm.org.apache.hadoop.fs.Path(old)
+            place.getFileSystem(self.spark._jsc.hadoopConfiguration()).delete(place, True)
+        self.made = [path]
+        return table

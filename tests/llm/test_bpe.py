@@ -36,6 +36,13 @@ def test_ids_equal_the_library(name):
         assert ids.tolist() == library.encode(text, add_special_tokens=False).ids, text[:60]
 
 
+def test_long_pieces_are_not_remembered():
+    """Tables and code with tabs are encoded whole, and would otherwise fill a worker's memory."""
+    encoder = BpeEncoder(tokenizer_path(FILES[0]))
+    encoder.encode([f"column\t{i}" + " word" * 500 for i in range(50)] + ["x" * 5000])
+    assert sum(map(len, encoder.seen)) < 100
+
+
 @pytest.mark.parametrize("name", FILES)
 def test_joined_words_equal_the_library(name):
     """Made-up words over every letter and mark that may be joined for the merge model."""
