@@ -74,13 +74,14 @@ class BpeEncoder:
         """Token ids per text as little-endian unsigned 32-bit integers; NULL counts as empty."""
         cut = [[t] if RARE_SPACE.search(t) else PIECES.findall(t) for t in (t or "" for t in texts)]
         every = set(chain.from_iterable(cut))
-        new = [p for p in every if p not in self.seen]
+        new = list(every.difference(self.seen))
         if len(self.seen) + len(new) > REMEMBERED:
             self.older, self.seen = self.seen, {}
             new = list(every)
         if self.older:
             self.seen.update((p, self.older[p]) for p in new if p in self.older)
             new = [p for p in new if p not in self.seen]
+        passing = [p for p in new if len(p) > LONGEST_REMEMBERED]
         # Spark already keeps every core busy with tasks; more threads would only compete.
         os.environ["TOKENIZERS_PARALLELISM"] = "false"
         if self.joins_words:
@@ -94,9 +95,8 @@ class BpeEncoder:
             if piece not in self.seen:
                 self.seen[piece] = np.array(self.encode_unsplit(piece), "<u4").tobytes()
         ids = [np.frombuffer(b"".join(map(self.seen.__getitem__, pieces)), "<u4") for pieces in cut]
-        for piece in every:
-            if len(piece) > LONGEST_REMEMBERED:
-                del self.seen[piece]
+        for piece in passing:
+            del self.seen[piece]
         return ids
 
     def encode_unsplit(self, text: str) -> list[int]:
