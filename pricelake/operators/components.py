@@ -29,11 +29,10 @@ def components(edges: DataFrame) -> DataFrame:
     component's least one. The number of rounds grows with the logarithm of the longest path.
     """
     edges = edges.select("a", "b").filter("a <> b").distinct().checkpoint()
-    before = None
     while True:
         edges = _star(_star(edges, False), True).checkpoint()
-        # Order-free digest of the edge set; equal digests mean that a round changed nothing.
-        now = edges.agg(F.count("*"), F.bit_xor(F.xxhash64("a", "b"))).first()
-        if now == before:
+        # Done once every node hangs on one other node, on which nothing but such nodes hang.
+        ends = edges.select("a", F.lit(1).alias("up"), F.lit(0).alias("down")).union(edges.select("b", F.lit(0), F.lit(1)))
+        ends = ends.groupBy("a").agg(F.sum("up").alias("up"), F.max("down").alias("down"))
+        if ends.filter("up + down > 1").isEmpty():
             return edges.select(F.col("a").alias("node"), F.col("b").alias("component")).union(edges.select("b", "b").distinct())
-        before = now
