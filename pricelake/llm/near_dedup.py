@@ -4,9 +4,11 @@ Similar shingle sets share many MinHash values. A table key combines several val
 miss no similar pair. Instead of drawing new values for each table, two small collections of value pairs are drawn,
 and each table's key joins one pair from either collection: ``m * m`` tables cost only ``4 * m`` hash functions.
 
-Documents that meet in a table are candidates. First every document is compared with one leader of its table, which
-collapses large groups of copies with work in proportion to their size. Only documents of a table that are still in
-different groups are then compared with each other. Each link is confirmed on the full shingle sets.
+Documents that meet in a table are candidates. They are not compared with each other but with one leader per table,
+the text whose values most others share, so the work grows with a group's size and not with its square. Two texts
+that differ from their leader in unrelated ways are never closer to each other than to the leader. A text that
+misses its leader is therefore compared only with texts that share some of its differences, found by the rarest ones.
+All comparisons use full shingle sets.
 """
 
 from __future__ import annotations
@@ -14,7 +16,7 @@ from __future__ import annotations
 import math
 
 import numpy as np
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from pricelake.operators.components import components
@@ -26,50 +28,113 @@ from pricelake.operators.skew import broadcast_if_small
 MISS = 1.5e-4
 
 
+def _set_hash(members: np.ndarray) -> int:
+    return int(mix(np.add.reduce(mix(members)) ^ np.uint64(len(members))).view(np.int64))
+
+
 def _sketch_documents(docs: DataFrame, shingle: int, pairs: int) -> DataFrame:
-    """doc_id, n_shingles, node (hash of the whole set), the value pairs of both collections, and a 64-bit sketch."""
+    """doc_id, text_key, n (set size), node (hash of the whole set) and the value pairs of both collections."""
 
     def compute(texts):
         rows = []
         for text in texts:
             members = shingle_set(text, shingle)
             if not len(members):
-                rows.append((0, None, None, None))
+                rows.append((0, None, None))
                 continue
             values = min_hashes(members, 4 * pairs)
-            bits = np.bitwise_or.reduce((values[:32] & np.uint64(3)) << (2 * np.arange(min(32, len(values)), dtype=np.uint64)))
-            node = mix(np.add.reduce(mix(members)) ^ np.uint64(len(members)))
-            rows.append((len(members), int(node.view(np.int64)), mix(values[::2] ^ mix(values[1::2])).view(np.int64), int(bits.view(np.int64))))
-        return [list(c) for c in zip(*rows, strict=True)] if rows else [[], [], [], []]
+            rows.append((len(members), _set_hash(members), mix(values[::2] ^ mix(values[1::2])).view(np.int64)))
+        return [list(c) for c in zip(*rows, strict=True)] if rows else [[], [], []]
 
-    return add_text_columns(docs, "text", lambda: compute, "n bigint, node bigint, pairs array<bigint>, sketch bigint", ["doc_id"])
+    keyed = docs.select("doc_id", "text", F.xxhash64("text").alias("text_key"))
+    return add_text_columns(keyed, "text", lambda: compute, "n bigint, node bigint, pairs array<bigint>", ["doc_id", "text_key"])
 
 
-def _may_link(a: str, b: str, percent: int, values: int) -> Column:
-    """False only for pairs that cannot be similar enough: by set sizes, or by sketches five deviations too far apart."""
-    x = F.col(f"{a}.sketch").bitwiseXOR(F.col(f"{b}.sketch"))
-    low = F.lit(0x5555555555555555)
-    differ = F.bit_count(x.bitwiseOR(F.shiftrightunsigned(x, 1)).bitwiseAND(low))
-    agree = percent / 100 + (1 - percent / 100) / 4
-    most = math.ceil(values * (1 - agree) + 5 * math.sqrt(values * agree * (1 - agree)))
-    small, large = F.least(f"{a}.n", f"{b}.n"), F.greatest(f"{a}.n", f"{b}.n")
-    return (small * 100 >= large * percent) & (differ <= most)
+def _led_tables(nodes: DataFrame, pairs: int) -> DataFrame:
+    """(lead, node): every node with the leader of each table in which it meets others."""
+    values = nodes.select("node", F.posexplode("pairs").alias("i", "x"))
+    common = values.groupBy("i", "x").agg(F.count("*").alias("sharing")).filter("sharing > 1")
+    central = values.join(common, ["i", "x"]).groupBy("node").agg(F.sum("sharing").alias("sharing"))
+    # Nodes that share no value meet nobody.
+    tables = nodes.join(central, "node").select("node", "sharing", "pairs", F.posexplode(F.slice("pairs", 1, pairs)).alias("i", "x"))
+    tables = tables.select("node", "sharing", "i", "x", F.posexplode(F.slice("pairs", pairs + 1, pairs)).alias("j", "y"))
+    tables = stored(tables.select(F.xxhash64("i", "j", "x", "y").alias("key"), "node", "sharing"), "tables")
+    leaders = tables.groupBy("key").agg(F.max(F.struct("sharing", "node")).alias("best"), F.count("*").alias("size"))
+    leaders = leaders.filter("size > 1").select("key", F.col("best.node").alias("lead"))
+    return tables.join(leaders, "key").filter("node <> lead").select("lead", "node").distinct()
 
 
-def _confirm(docs: DataFrame, nodes: DataFrame, pairs: DataFrame, shingle: int, percent: int) -> DataFrame:
-    """The ``pairs`` (a, b) of nodes whose full shingle sets are similar enough."""
-    wanted = pairs.select(F.explode(F.array("a", "b")).alias("node")).distinct().join(nodes.select("node", "doc_id"), "node")
+def _differences(docs: DataFrame, nodes: DataFrame, led: DataFrame, shingle: int, percent: int) -> DataFrame:
+    """``led`` with apart (shingles that only one of the two has), weight (how far apart they are) and slack.
+
+    Two sets are similar enough if their weight is at most the slack.
+    """
+    wanted = led.select(F.explode(F.array("lead", "node")).alias("node")).distinct().join(nodes.select("node", "doc_id"), "node")
 
     def compute(texts):
-        return [[shingle_set(t, shingle).view(np.int64) for t in texts]]
+        sets = [shingle_set(t, shingle) for t in texts]
+        return [[s.view(np.int64) for s in sets], [_set_hash(s) if len(s) else None for s in sets]]
 
     texts = docs.select("doc_id", "text").join(broadcast_if_small(wanted.checkpoint()), "doc_id")
-    sets = add_text_columns(texts, "text", lambda: compute, "members array<bigint>", ["node"])
-    sets = stored(sets, "shingle-sets")
-    shared = F.size(F.array_intersect("x.members", "y.members"))
-    found = pairs.join(sets.alias("x"), F.col("a") == F.col("x.node")).join(sets.alias("y"), F.col("b") == F.col("y.node"))
-    found = found.select("a", "b", shared.alias("both"), (F.size("x.members") + F.size("y.members")).alias("total"))
-    return found.filter(F.col("both") * 100 >= (F.col("total") - F.col("both")) * percent).select("a", "b").distinct().checkpoint()
+    sets = add_text_columns(texts, "text", lambda: compute, "members array<bigint>, own bigint", ["node"])
+    # Other texts may bear the same doc_id, and the same text may stand in several rows.
+    sets = stored(sets.filter("node = own").drop("own").dropDuplicates(["node"]), "shingle-sets")
+    both = led.join(sets, "node").join(sets.select(F.col("node").alias("lead"), F.col("members").alias("led_by")), "lead")
+    both = both.select("lead", "node", F.size("led_by").alias("size"), F.array_except("members", "led_by").alias("more"), F.array_except("led_by", "members").alias("less"))
+    weight = percent * F.size("more").cast("long") + 100 * F.size("less").cast("long")
+    return both.select("lead", "node", F.concat("more", "less").alias("apart"), weight.alias("weight"), ((100 - percent) * F.col("size").cast("long")).alias("slack"))
+
+
+def _links_past_leaders(compared: DataFrame, groups: DataFrame, percent: int) -> DataFrame:
+    """(a, b): groups that are linked by two nodes of one leader, at least one of which is not similar to it.
+
+    With s common differences, two nodes are similar enough if ``(100 + percent) * s >= weights of both - slack``. So
+    each must share a known number of its differences. If both list theirs by rarity, they then have one in common
+    even when each leaves out that number less one from the end of its list.
+    """
+    of = lambda who: groups.select(F.col("node").alias(who), F.col("component").alias(f"{who}_group"))
+    grouped = compared.join(of("node"), "node", "left").join(of("lead"), "lead", "left")
+    grouped = grouped.select(*compared.columns, F.coalesce("node_group", "node").alias("own"), F.coalesce("lead_group", "lead").alias("main"))
+    open_leads = grouped.filter("own <> main").select("lead").distinct()
+    rows = stored(grouped.join(open_leads, "lead", "left_semi").withColumn("missed", F.expr("weight > slack")), "open-tables")
+
+    marks = rows.select("lead", "node", F.explode("apart").alias("mark"))
+    shared = marks.groupBy("lead", "mark").agg(F.count("*").alias("sharing")).filter("sharing > 1")
+    listed = marks.join(shared, ["lead", "mark"]).groupBy("lead", "node").agg(F.sort_array(F.collect_list(F.struct("sharing", "mark"))).alias("marks"))
+    listed = rows.select("lead", "node", "own", "main", "missed", "weight", "slack").join(listed, ["lead", "node"])
+    # Differences that nobody shares are the rarest; they are left out of the lists, whose ends stay the same.
+    least = F.when(F.col("missed"), F.ceil((F.col("weight") + percent - F.col("slack")) / (100 + percent))).otherwise(
+        F.floor(F.col("weight") / (100 + percent)) + 1
+    )
+    keep = (F.size("marks") - least + 1).cast("int")
+    listed = listed.filter(keep > 0).select("lead", "node", "own", "main", F.explode(F.slice("marks", F.lit(1), keep)).alias("m"))
+    listed = listed.select("lead", "node", "own", "main", F.col("m.mark").alias("mark"))
+    p, q = listed.filter("own <> main").alias("p"), listed.alias("q")
+    pairs = p.join(q, (F.col("p.lead") == F.col("q.lead")) & (F.col("p.mark") == F.col("q.mark")) & (F.col("p.own") != F.col("q.own"))
+                   & ((F.col("q.own") == F.col("q.main")) | (F.col("p.node") < F.col("q.node"))))
+    pairs = pairs.select("p.lead", F.col("p.node").alias("a"), F.col("q.node").alias("b")).distinct()
+    side = lambda who: rows.select("lead", F.col("node").alias(who), F.struct("apart", "weight", "slack", "own").alias(f"{who}_row"))
+    found = pairs.join(side("a"), ["lead", "a"]).join(side("b"), ["lead", "b"])
+    common = F.size(F.array_intersect("a_row.apart", "b_row.apart"))
+    found = found.filter((100 + percent) * common >= F.col("a_row.weight") + F.col("b_row.weight") - F.col("a_row.slack"))
+    return found.select(F.col("a_row.own").alias("a"), F.col("b_row.own").alias("b"))
+
+
+def _grouped_documents(docs: DataFrame, shingle: int, percent: int) -> DataFrame:
+    """doc_id, text_key, n and group of every row; rows without words or doc_id have no group."""
+    pairs = math.ceil(math.log(MISS) / math.log(1 - (percent / 100) ** 2))
+    marked = stored(_sketch_documents(docs, shingle, pairs), "sketches")
+    named = marked.filter("node is not null and doc_id is not null")
+    nodes = stored(named.groupBy("node").agg(F.min("doc_id").alias("doc_id"), F.first("pairs").alias("pairs")), "nodes")
+
+    led = _led_tables(nodes, pairs).checkpoint()
+    compared = stored(_differences(docs, nodes, led, shingle, percent), "compared")
+    groups = components(compared.filter("weight <= slack").select(F.col("lead").alias("a"), F.col("node").alias("b")))
+    bridges = components(_links_past_leaders(compared, groups, percent))
+    groups = nodes.select("node").join(groups, "node", "left").select("node", F.coalesce("component", "node").alias("inner"))
+    groups = groups.join(bridges.select(F.col("node").alias("inner"), "component"), "inner", "left")
+    groups = groups.select("node", F.coalesce("component", "inner").alias("group"))
+    return marked.join(groups, "node", "left").select("doc_id", "text_key", "n", F.when(F.col("doc_id").isNotNull(), F.col("group")).alias("group"))
 
 
 def link_near_copies(docs: DataFrame, shingle: int = 5, percent: int = 80) -> DataFrame:
@@ -80,45 +145,10 @@ def link_near_copies(docs: DataFrame, shingle: int = 5, percent: int = 80) -> Da
     Texts shorter than a shingle count as one. Rows without doc_id cannot be named: they stay apart and are kept.
     Rows that repeat a doc_id are judged by their own text each.
     """
-    pairs = math.ceil(math.log(MISS) / math.log(1 - (percent / 100) ** 2))
-    marked = stored(_sketch_documents(docs, shingle, pairs), "sketches")
-    named = marked.filter("node is not null and doc_id is not null")
-    nodes = named.groupBy("node").agg(F.min("doc_id").alias("doc_id"))
-    values = min(32, 4 * pairs)
-
-    tables = named.select("node", "n", "sketch", "pairs").distinct()
-    tables = tables.select("node", "n", "sketch", "pairs", F.posexplode(F.slice("pairs", 1, pairs)).alias("i", "x"))
-    tables = tables.select("node", "n", "sketch", "i", "x", F.posexplode(F.slice("pairs", pairs + 1, pairs)).alias("j", "y"))
-    tables = tables.select(F.xxhash64("i", "j", "x", "y").alias("key"), F.struct("node", "n", "sketch").alias("r"))
-    leaders = tables.groupBy("key").agg(F.min("r").alias("lead"), F.max("r.node").alias("last")).filter("lead.node <> last").drop("last")
-    met = stored(tables.join(leaders, "key"), "tables")
-
-    stars = met.filter((F.col("r.node") != F.col("lead.node")) & _may_link("r", "lead", percent, values))
-    stars = stars.select(F.col("lead.node").alias("a"), F.col("r.node").alias("b")).distinct().checkpoint()
-    links = _confirm(docs, nodes, stars, shingle, percent)
-    groups = components(links)
-
-    # What still meets another group in a table. The leader was compared with all, so it needs no more pairs.
-    of = lambda who: groups.select(F.col("node").alias(f"{who}_node"), F.col("component").alias(f"{who}_group"))
-    grouped = met.join(of("r"), F.col("r.node") == F.col("r_node"), "left").join(of("l"), F.col("lead.node") == F.col("l_node"), "left")
-    grouped = grouped.select(
-        "key", "r", F.coalesce("r_group", "r.node").alias("own"), F.coalesce("l_group", "lead.node").alias("main"), F.col("lead.node").alias("leader")
-    ).filter("r.node <> leader")
-    others = grouped.filter("own <> main")
-    rest = others.alias("p").join(grouped.join(others.select("key").distinct(), "key", "left_semi").alias("q"), F.col("p.key") == F.col("q.key"))
-    rest = rest.filter((F.col("p.own") != F.col("q.own")) & ((F.col("q.own") == F.col("q.main")) | (F.col("p.r.node") < F.col("q.r.node"))))
-    rest = rest.filter(_may_link("p.r", "q.r", percent, values))
-    rest = rest.select(F.least("p.r.node", "q.r.node").alias("a"), F.greatest("p.r.node", "q.r.node").alias("b")).distinct().checkpoint()
-    if not rest.isEmpty():
-        more = _confirm(docs, nodes, rest, shingle, percent)
-        groups = components(groups.select(F.col("node").alias("a"), F.col("component").alias("b")).union(more))
-
-    joined = marked.join(groups, "node", "left").select(
-        "doc_id", "n", F.when(F.col("doc_id").isNotNull(), F.coalesce("component", "node")).alias("group")
-    )
-    least = joined.filter("group is not null").groupBy("group").agg(F.min("doc_id").alias("least"))
+    grouped = _grouped_documents(docs, shingle, percent)
+    least = grouped.filter("group is not null").groupBy("group").agg(F.min("doc_id").alias("least"))
     component = F.coalesce("least", "doc_id")
-    return joined.join(least, "group", "left").select(
+    return grouped.join(least, "group", "left").select(
         "doc_id", F.col("n").alias("n_shingles"), component.alias("component_id"), F.col("doc_id").eqNullSafe(component).alias("kept")
     )
 
@@ -126,8 +156,14 @@ def link_near_copies(docs: DataFrame, shingle: int = 5, percent: int = 80) -> Da
 def drop_near_copies(docs: DataFrame, shingle: int = 5, percent: int = 80) -> DataFrame:
     """One row of each group of near copies in ``docs``, the one with the least doc_id, with its columns unchanged.
 
-    Rows that repeat a kept doc_id are copies too, so one of them stays. Rows without doc_id or words all stay.
+    Rows that repeat both doc_id and text count once; different texts with one doc_id are judged each by itself. Rows
+    without doc_id all stay.
     """
-    copies = link_near_copies(docs, shingle, percent).filter("not kept").select(F.col("doc_id").alias("__copy")).distinct()
-    rest = docs.join(broadcast_if_small(copies.checkpoint()), F.col("doc_id") == F.col("__copy"), "left_anti")
-    return rest.filter("doc_id is not null").dropDuplicates(["doc_id"]).unionByName(rest.filter("doc_id is null"))
+    grouped = stored(_grouped_documents(docs, shingle, percent).filter("group is not null"), "groups")
+    first = grouped.groupBy("group").agg(F.min(F.struct("doc_id", "text_key")).alias("first"))
+    copies = grouped.join(first, "group").filter(F.struct("doc_id", "text_key") != F.col("first"))
+    copies = copies.select(F.col("doc_id").alias("__copy"), F.col("text_key").alias("__copy_key")).distinct()
+    keyed = docs.withColumn("__key", F.xxhash64("text"))
+    rest = keyed.join(broadcast_if_small(copies.checkpoint()), (F.col("doc_id") == F.col("__copy")) & (F.col("__key") == F.col("__copy_key")), "left_anti")
+    named = rest.filter("doc_id is not null").dropDuplicates(["doc_id", "__key"])
+    return named.unionByName(rest.filter("doc_id is null")).drop("__key")
