@@ -85,34 +85,38 @@ def _differences(docs: DataFrame, nodes: DataFrame, led: DataFrame, shingle: int
     return both.select("lead", "node", F.concat("more", "less").alias("apart"), weight.alias("weight"), ((100 - percent) * F.col("size").cast("long")).alias("slack"))
 
 
-def _links_past_leaders(compared: DataFrame, groups: DataFrame, percent: int) -> DataFrame:
-    """(a, b): groups that are linked by two nodes of one leader, at least one of which is not similar to it.
+def _sharing_differences(rows: DataFrame, percent: int) -> DataFrame:
+    """(lead, a, b): nodes of one leader, from different groups, that may share enough of their differences from it.
 
-    With s common differences, two nodes are similar enough if ``(100 + percent) * s >= weights of both - slack``. So
-    each must share a known number of its differences. If both list theirs by rarity, they then have one in common
-    even when each leaves out that number less one from the end of its list.
+    With s common differences, two nodes are similar enough if ``(100 + percent) * s >= weights of both - slack``. All
+    differences are listed by rarity. From the first one that two nodes have in common, both lists must go on for as
+    long as s asks, so most chance meetings end in the join.
     """
+    marks = rows.select("lead", "node", F.explode("apart").alias("mark"))
+    shared = marks.groupBy("lead", "mark").agg(F.count("*").alias("sharing")).filter("sharing > 1")
+    listed = marks.join(shared, ["lead", "mark"]).groupBy("lead", "node").agg(F.sort_array(F.collect_list(F.struct("sharing", "mark"))).alias("marks"))
+    listed = rows.select("lead", "node", "own", "main", "weight", "slack").join(listed, ["lead", "node"])
+    # What the other node must weigh at least: more than the slack if this one is similar to the leader.
+    other = F.when(F.col("weight") > F.col("slack"), F.lit(percent)).otherwise(F.col("slack") + 1)
+    keep = (F.size("marks") - F.ceil((F.col("weight") + other - F.col("slack")) / (100 + percent)) + 1).cast("int")
+    listed = listed.filter(keep > 0).select("*", F.size("marks").alias("size"), F.posexplode(F.slice("marks", F.lit(1), keep)).alias("place", "m"))
+    listed = listed.select("lead", "node", "own", "main", "weight", "slack", F.col("m.mark").alias("mark"), (F.col("size") - F.col("place")).alias("left"))
+    p, q = listed.filter("own <> main").alias("p"), listed.alias("q")
+    enough = (100 + percent) * F.least("p.left", "q.left") >= F.col("p.weight") + F.col("q.weight") - F.col("p.slack")
+    once = (F.col("q.own") == F.col("q.main")) | (F.col("p.node") < F.col("q.node"))
+    pairs = p.join(q, (F.col("p.lead") == F.col("q.lead")) & (F.col("p.mark") == F.col("q.mark")) & (F.col("p.own") != F.col("q.own")) & once & enough)
+    return pairs.select("p.lead", F.col("p.node").alias("a"), F.col("q.node").alias("b"))
+
+
+def _links_past_leaders(compared: DataFrame, groups: DataFrame, percent: int) -> DataFrame:
+    """(a, b): groups that are linked by two nodes of one leader, at least one of which is not similar to it."""
     of = lambda who: groups.select(F.col("node").alias(who), F.col("component").alias(f"{who}_group"))
     grouped = compared.join(of("node"), "node", "left").join(of("lead"), "lead", "left")
     grouped = grouped.select(*compared.columns, F.coalesce("node_group", "node").alias("own"), F.coalesce("lead_group", "lead").alias("main"))
     open_leads = grouped.filter("own <> main").select("lead").distinct()
-    rows = stored(grouped.join(open_leads, "lead", "left_semi").withColumn("missed", F.expr("weight > slack")), "open-tables")
+    rows = stored(grouped.join(open_leads, "lead", "left_semi"), "open-tables")
 
-    marks = rows.select("lead", "node", F.explode("apart").alias("mark"))
-    shared = marks.groupBy("lead", "mark").agg(F.count("*").alias("sharing")).filter("sharing > 1")
-    listed = marks.join(shared, ["lead", "mark"]).groupBy("lead", "node").agg(F.sort_array(F.collect_list(F.struct("sharing", "mark"))).alias("marks"))
-    listed = rows.select("lead", "node", "own", "main", "missed", "weight", "slack").join(listed, ["lead", "node"])
-    # Differences that nobody shares are the rarest; they are left out of the lists, whose ends stay the same.
-    least = F.when(F.col("missed"), F.ceil((F.col("weight") + percent - F.col("slack")) / (100 + percent))).otherwise(
-        F.floor(F.col("weight") / (100 + percent)) + 1
-    )
-    keep = (F.size("marks") - least + 1).cast("int")
-    listed = listed.filter(keep > 0).select("lead", "node", "own", "main", F.explode(F.slice("marks", F.lit(1), keep)).alias("m"))
-    listed = listed.select("lead", "node", "own", "main", F.col("m.mark").alias("mark"))
-    p, q = listed.filter("own <> main").alias("p"), listed.alias("q")
-    pairs = p.join(q, (F.col("p.lead") == F.col("q.lead")) & (F.col("p.mark") == F.col("q.mark")) & (F.col("p.own") != F.col("q.own"))
-                   & ((F.col("q.own") == F.col("q.main")) | (F.col("p.node") < F.col("q.node"))))
-    pairs = pairs.select("p.lead", F.col("p.node").alias("a"), F.col("q.node").alias("b")).distinct()
+    pairs = _sharing_differences(rows, percent).distinct()
     side = lambda who: rows.select("lead", F.col("node").alias(who), F.struct("apart", "weight", "slack", "own").alias(f"{who}_row"))
     found = pairs.join(side("a"), ["lead", "a"]).join(side("b"), ["lead", "b"])
     common = F.size(F.array_intersect("a_row.apart", "b_row.apart"))

@@ -45,6 +45,26 @@ def test_equals_brute_force(spark, shingle, percent):
     assert found == brute_force(rows, shingle, percent)
 
 
+def test_copies_that_miss_their_leader(spark):
+    """Copies of one text whose edits put about half of them beyond the threshold; some share edits with others."""
+    rng = random.Random(5)
+    base = [f"w{i}" for i in range(120)]
+    rows = []
+    for i in range(150):
+        words = list(base)
+        for place in rng.sample(range(0, 120, 6), rng.randint(0, 6)):
+            words[place] = rng.choice("xyz")
+        rows.append((i, " ".join(words)))
+    docs = spark.createDataFrame(rows[60:] + rows[:60], "doc_id bigint, text string")
+    assert sorted(map(tuple, link_near_copies(docs, 3, 85).collect())) == brute_force(rows, 3, 85)
+
+
+def test_different_texts_with_one_id_both_stay(spark):
+    rows = [(1, "a b c d e f"), (1, "u v w x y z"), (2, "u v w x y z"), (1, "a b c d e f")]
+    kept = drop_near_copies(spark.createDataFrame(rows, "doc_id bigint, text string"))
+    assert sorted(map(tuple, kept.collect())) == [(1, "a b c d e f"), (1, "u v w x y z")]
+
+
 def test_dropping_copies(spark):
     text = "a b c d e f g h i j"
     rows = [(3, text, "x"), (1, text, "y"), (1, text, "y"), (None, text, None), (7, None, "x"), (8, "", "x"), (9, "else", "x")]
