@@ -68,3 +68,8 @@ def test_screening_shuffles_no_page_bodies(spark, data_dir):
     plan = plan_text(jobs.screen_captures(spark, data_dir))
     shuffles = re.findall(r"\(\d+\) Exchange\nInput \[\d+\]: (\[.*?\])", plan)
     assert shuffles and not any("body" in columns for columns in shuffles)
+
+
+def test_match_candidates_read_the_feed_for_store_names_only(spark, data_dir):
+    plan = jobs.product_match_candidates(spark, data_dir)._jdf.queryExecution().optimizedPlan().toString()
+    assert plan.count("price_text") == 1
