@@ -9,10 +9,11 @@ import pytest
 from pyspark.sql import functions as F
 
 from pricelake import jobs
+from pricelake.operators.clean import clean_items
 from pricelake.operators.skew import broadcast_if_small
 from pricelake.plans import queries as q
 from pricelake.sources.catalog_io import read_catalog, write_catalog
-from pricelake.sources.tables import load_catalog
+from pricelake.sources.tables import feed_items, load_catalog
 
 
 def plan_text(df) -> str:
@@ -70,6 +71,11 @@ def test_screening_shuffles_no_page_bodies(spark, data_dir):
     assert shuffles and not any("body" in columns for columns in shuffles)
 
 
+def test_cleaning_reads_each_amount_once(spark, data_dir):
+    plan = clean_items(feed_items(spark, data_dir), dedup=False)._jdf.queryExecution().optimizedPlan().toString()
+    assert plan.count("[+-]?([0-9]+") == 3
+
+
 def test_match_candidates_read_the_feed_for_store_names_only(spark, data_dir):
     plan = jobs.product_match_candidates(spark, data_dir)._jdf.queryExecution().optimizedPlan().toString()
     assert plan.count("price_text") == 1
