@@ -56,11 +56,11 @@ BYTE_KINDS = np.array([0 if b in (10, 32) else 1 if b >= 128 or chr(b).isalpha()
 class BpeEncoder:
     """Encodes whole texts with the BPE tokenizer in ``path`` (a file of the tokenizers library)."""
 
-    def __init__(self, path: str, long_piece: int = LONG_PIECE, leaf: int = LEAF):
+    def __init__(self, path: str, long_piece: int = LONG_PIECE, leaf: int = LEAF, remembered: int = REMEMBERED):
         self.tokenizer = Tokenizer.from_file(path)
         self.tokenizer.no_truncation()
         self.tokenizer.no_padding()
-        self.path, self.long_piece, self.leaf = path, long_piece, leaf
+        self.path, self.long_piece, self.leaf, self.remembered = path, long_piece, leaf, remembered
         added = [re.escape(t.content) for t in self.tokenizer.get_added_tokens_decoder().values()]
         self.specials = re.compile("(" + "|".join(sorted(added, key=len, reverse=True)) + ")") if added else None
         self.seen: dict[str, bytes] = {}
@@ -75,7 +75,7 @@ class BpeEncoder:
         cut = [[t] if RARE_SPACE.search(t) else PIECES.findall(t) for t in (t or "" for t in texts)]
         every = set(chain.from_iterable(cut))
         new = list(every.difference(self.seen))
-        if len(self.seen) + len(new) > REMEMBERED:
+        if len(self.seen) + len(new) > self.remembered:
             self.older, self.seen = self.seen, {}
             new = list(every)
         if self.older:
@@ -186,19 +186,22 @@ class BpeEncoder:
         return [self.tokenizer.id_to_token(i) or "" for i in range(self.tokenizer.get_vocab_size(with_added_tokens=True))]
 
 
-def shared_encoder(path: str) -> BpeEncoder:
+def shared_encoder(path: str, remembered: int = REMEMBERED) -> BpeEncoder:
     """The worker's encoder for ``path``; loading one takes as long as encoding a megabyte."""
-    return kept_between_tasks((path, os.stat(path).st_mtime_ns), lambda: BpeEncoder(path))
+    return kept_between_tasks((path, os.stat(path).st_mtime_ns, remembered), lambda: BpeEncoder(path, remembered=remembered))
 
 
-def encode_documents(docs: DataFrame, tokenizer_path: str, keep: list[str] | None = None) -> DataFrame:
+def encode_documents(
+    docs: DataFrame, tokenizer_path: str, keep: list[str] | None = None, remembered: int = 100_000
+) -> DataFrame:
     """``keep`` columns (doc_id by default) plus ``ids array<int>`` of each whole text.
 
-    NULL and empty texts have no ids. Rows stay apart even if they repeat a doc_id.
+    NULL and empty texts have no ids. Rows stay apart even if they repeat a doc_id. Each worker remembers the ids of up to
+    twice ``remembered`` pieces of text, which take about half a kilobyte each; more save time, ids are the same.
     """
 
     def make():
-        encoder = shared_encoder(tokenizer_path)
+        encoder = shared_encoder(tokenizer_path, remembered)
         return lambda texts: [encoder.encode(texts)]
 
     return add_text_columns(docs, "text", make, "ids array<int>", keep or ["doc_id"])

@@ -43,6 +43,14 @@ def test_long_pieces_are_not_remembered():
     assert sum(map(len, encoder.seen)) < 100
 
 
+def test_few_pieces_are_remembered_if_asked():
+    library, encoder = Tokenizer.from_file(tokenizer_path(FILES[0])), BpeEncoder(tokenizer_path(FILES[0]), remembered=50)
+    for n in range(30):
+        text = " ".join(f"word{(n * 7 + i) % 90}" for i in range(20))
+        assert encoder.encode([text])[0].tolist() == library.encode(text, add_special_tokens=False).ids
+        assert len(encoder.seen) + len(encoder.older) <= 100
+
+
 @pytest.mark.parametrize("name", FILES)
 def test_joined_words_equal_the_library(name):
     """Made-up words over every letter and mark that may be joined for the merge model."""
