@@ -7,7 +7,8 @@ import pytest
 from pyspark.errors import AnalysisException
 
 from pricelake.catalog import TABLES
-from pricelake.operators.clean import clean_items, validate_items
+from pricelake.operators.clean import accepted_items, clean_items, validate_items
+from pricelake.operators.offers import resolve_keys
 from pricelake.plans.extract import refresh_from_captures
 from pricelake.plans.ingest import plan_load
 from pricelake.schemas import CATALOG_SCHEMAS
@@ -191,3 +192,24 @@ def test_refreshing_twice_applies_every_item(spark, scratch):
     again = refresh_from_captures(read_catalog(spark, f"{scratch}/first/catalog"), *landed, f"{scratch}/again").collect()
     assert first and {r.store: r.applied for r in again} == {r.store: r.applied for r in first}
     assert all(r.stale == 0 for r in first + again)
+
+
+def test_dimension_rows_come_from_two_reads_of_the_items(spark, scratch):
+    rows = [
+        feed_row(1, store="ica", currency="EUR"), feed_row(2, availability="false"),
+        feed_row(3, subcategory=None), feed_row(4, store="ica", name="Ost", category=None),
+    ]
+    items = accepted_items(validate_items(clean_items(feed_frame(spark, rows)))).checkpoint()
+    catalog = read_catalog(spark, os.path.join(tempfile.mkdtemp(prefix="empty-", dir=scratch), "none"))
+    found = resolve_keys(catalog, items, checkpoint=True)
+    added = {
+        "supermarkets_added": ("name", {"coop", "ica"}), "categories_added": ("name", {"Mejeri", "Mjölk"}),
+        "statuses_added": ("name", {"available", "unavailable"}), "currencies_added": ("currency_code", {"EUR", "SEK"}),
+    }
+    # A plan that reads the items lists their columns, url among them.
+    reads = lambda df: df._jdf.queryExecution().optimizedPlan().toString().count("url#")
+    for name, (column, values) in added.items():
+        rows_added = getattr(found, name)
+        assert {r[column] for r in rows_added.select(column).collect()} == values
+        assert reads(rows_added) == 0
+    assert reads(items) > 0
