@@ -4,7 +4,9 @@
 2. Words are counted over all training documents, and each block learns how often its own words occur, however rare.
 3. Word by word, the trie grows: blocks count the n-grams that extend two overlapping entries of the trie, and those with a
    large enough share of all words are added. So at most ``1 / share`` n-grams of a length exist, which bounds the trie.
-4. Blocks are scored with the finished trie. A longer n-gram's probability is its discounted share of its context, plus what
+4. All rarer n-grams count as well: each block asks for the corpus counts of its own ones, and for what the rare successors
+   of its contexts take (``shared_sums``). A block never learns more than it asks for, so this has no bound to keep.
+5. Blocks are scored with the finished trie and these answers. A longer n-gram's probability is its discounted share of its context, plus what
    the discounts left over, spread like the next shorter n-gram; below all stand the exact counts of single words.
 
 The trie is one file in the shared checkpoint folder, which Spark hands to every executor and workers map into memory.
@@ -24,16 +26,19 @@ from pyspark.sql import functions as F
 from pyspark.sql.pandas.types import from_arrow_schema
 
 from pricelake.llm import word_blocks as wb
-from pricelake.llm.frames import ROWS_AT_ONCE, stored
-from pricelake.llm.ngram_trie import VALUES, NgramTrie, build
+from pricelake.llm.frames import ROWS_AT_ONCE, WorkingTables, stored
+from pricelake.llm.ngram_trie import DISCOUNT, VALUES, NgramTrie, build
 from pricelake.llm.samples import fold
+from pricelake.llm.shared_sums import Question, add_up, answer_of, slices
+from pricelake.llm.shingle_sets import mix
 from pricelake.session import run_folder
 
 #: Hash of the mark that ends a document; it also stands before a document's first word.
 END = np.uint64(1)
 _BLOCK = pa.schema([("block", pa.int64()), ("items", pa.binary()), ("hashes", pa.binary()), ("trained", pa.binary()),
                     ("doc_ids", pa.list_(pa.int64())), ("held_out", pa.list_(pa.bool_()))])
-_COUNTED = pa.schema([*[f for f in _BLOCK if f.name != "trained"], ("counts", pa.binary())])
+#: ``rare`` has what a block was told of its n-grams outside the trie, in the order of its questions.
+_COUNTED = pa.schema([*[f for f in _BLOCK if f.name != "trained"], ("counts", pa.binary()), ("rare", pa.list_(pa.binary()))])
 
 
 def _row(schema: pa.Schema, *values) -> pa.RecordBatch:
@@ -93,14 +98,14 @@ def _listed(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
 
 
 def _with_counts(least: int) -> Callable[[tuple, pa.Table, pa.Table], pa.Table]:
-    """Gives a block the corpus counts of its words, and forgets the hashes of those too rare for the trie."""
+    """Gives a block the corpus counts of its words, and forgets the hashes of those too rare for n-grams."""
 
     def run(key: tuple, block: pa.Table, totals: pa.Table) -> pa.Table:
         counts = np.zeros(len(totals), np.int64)
         counts[totals["item"].to_numpy()] = totals["id"].to_numpy()
         row = block.to_pylist()[0]
         hashes = wb.unpack(row["hashes"], 8)
-        row |= {"hashes": wb.pack(np.where((counts >= least) | (hashes == END), hashes, 0), 8), "counts": wb.pack(counts)}
+        row |= {"hashes": wb.pack(np.where((counts >= least) | (hashes == END), hashes, 0), 8), "counts": wb.pack(counts), "rare": []}
         return pa.Table.from_batches([_row(_COUNTED, *[row[f.name] for f in _COUNTED])])
 
     return run
@@ -129,6 +134,80 @@ class _Words:
         return self.before[k - 1], self.entries[k - 1], self.before[k - 2] if k > 2 else self.before[1]
 
 
+class _RareNgrams:
+    """The n-grams of a block that are not in the trie, as far as its questions about them are answered.
+
+    Question ``k`` asks for the counts of n-grams of ``k`` words, and for what the rare ones of ``k - 1`` words take from their
+    contexts. Only n-grams whose two overlapping parts occur ``least`` times can do so themselves.
+    """
+
+    def __init__(self, row: dict, trie: NgramTrie, words: _Words, least: int):
+        self.row, self.trie, self.words, self.least = row, trie, words, least
+        hashes = wb.unpack(row["hashes"], 8)[wb.unpack(row["items"])]
+        self.begins = np.append(0, words.ends[:-1] + 1)
+        #: By length: hash and count of the n-gram that ends at each place, and of its context.
+        self.hashes, self.counts = {1: hashes}, {1: words.counts}
+        self.contexts, self.above = {}, {}
+        #: By length, for n-grams outside the trie: places that stand for one in the whole corpus; what all take from a context.
+        self.first: dict[int, np.ndarray] = {}
+        self.taken: dict[int, np.ndarray] = {}
+        for k in range(2, trie.order + 1):
+            self._extend(k)
+            if len(row["rare"]) < k - 1:
+                break
+            self._learn(k, row["rare"][k - 2])
+        if len(row["rare"]) == trie.order:
+            self._learn(trie.order + 1, row["rare"][-1])
+
+    def _extend(self, k: int) -> None:
+        context, above = np.roll(self.hashes[k - 1], 1), np.roll(self.counts[k - 1], 1)
+        context[self.begins] = END if k == 2 else 0
+        above[self.begins] = self.counts[1][self.words.ends[0]] if k == 2 else 0
+        self.contexts[k], self.above[k] = context, above
+        self.hashes[k] = mix(mix(context + np.uint64(k)) ^ self.hashes[1])
+
+    def _places(self, k: int) -> tuple[np.ndarray, np.ndarray]:
+        """Places whose n-gram, and places whose context, question ``k`` is about."""
+        none = np.zeros(0, np.int64)
+        able = lambda: (self.above[k] >= self.least) & (self.counts[k - 1] >= self.least) & (self.words.entries[k] < 0)
+        return np.flatnonzero(able()) if k <= self.trie.order else none, np.flatnonzero(self.above[k - 1] >= self.least) if k > 2 else none
+
+    def question(self, k: int) -> Question:
+        ngrams, contexts = self._places(k)
+        taught = ~np.repeat(self.row["held_out"], np.diff(self.words.ends, prepend=-1))
+        keys, values = [], []
+        if k <= self.trie.order:
+            keys, values = [self.hashes[k][ngrams]], [taught[ngrams]]
+        if k > 2:
+            # In quarters, as DISCOUNT is three of them, so that sums are exact.
+            takes = np.where(self.first[k - 1], 4 * self.counts[k - 1] - int(4 * DISCOUNT), 0)
+            keys, values = [*keys, mix(~self.contexts[k - 1][contexts])], [*values, takes[contexts]]
+        return Question(np.concatenate(keys), np.concatenate(values))
+
+    def answered(self, k: int, question: Question, sums: np.ndarray, ours: np.ndarray) -> bytes:
+        """The answer by place: counts with a mark on places that stand for their n-gram, then what is taken from contexts."""
+        ngrams, contexts = self._places(k)
+        by_place = sums[question.inverse]
+        counts, taken = by_place[: len(ngrams)], by_place[len(ngrams) :]
+        marks = np.zeros(len(by_place), np.int64)
+        marks[question.place[ours]] = 1
+        counts = np.where(counts >= self.least, 2 * counts + marks[: len(ngrams)], 0)
+        return wb.pack(np.concatenate([counts, taken]), 8)
+
+    def _learn(self, k: int, answer: bytes) -> None:
+        ngrams, contexts = self._places(k)
+        told = wb.unpack(answer, 8).astype(np.int64)
+        if k <= self.trie.order:
+            entry = self.words.entries[k]
+            counts = np.where(entry >= 0, np.append(self.trie.arrays[f"{k}/count"], 0)[entry], 0)
+            counts[ngrams] = told[: len(ngrams)] >> 1
+            self.counts[k], self.first[k] = counts, np.zeros(len(entry), bool)
+            self.first[k][ngrams] = told[: len(ngrams)] & 1
+        if k > 2:
+            self.taken[k - 1] = np.zeros(len(self.hashes[1]))
+            self.taken[k - 1][contexts] = told[len(ngrams) :] / 4
+
+
 def _mapped(name: str) -> NgramTrie:
     with open(SparkFiles.get(name), "rb") as file:
         return NgramTrie(mmap.mmap(file.fileno(), 0, access=mmap.ACCESS_READ))
@@ -164,12 +243,47 @@ def _extensions(name: str, k: int) -> Callable[[Iterator[pa.RecordBatch]], Itera
     return run
 
 
+def _ask(name: str, k: int, least: int, bits: int) -> Callable[[Iterator[pa.RecordBatch]], Iterator[pa.RecordBatch]]:
+    """Question ``k`` of all blocks about their rare n-grams."""
+
+    def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        trie = _mapped(name)
+        for batch in batches:
+            for row in _rows(batch):
+                yield from slices(row["block"], _RareNgrams(row, trie, _Words(row, trie), least).question(k), bits)
+
+    return run
+
+
+def _told(name: str, k: int, least: int) -> Callable[[tuple, pa.Table, pa.Table], pa.Table]:
+    """Adds the answer to question ``k`` to a block."""
+
+    def run(key: tuple, block: pa.Table, answers: pa.Table) -> pa.Table:
+        trie, row = _mapped(name), block.to_pylist()[0]
+        rare = _RareNgrams(row, trie, _Words(row, trie), least)
+        row["rare"] = [*row["rare"], rare.answered(k, rare.question(k), *answer_of(answers))]
+        return pa.Table.from_batches([_row(_COUNTED, *[row[f.name] for f in _COUNTED])])
+
+    return run
+
+
+def _with_rare_ngrams(blocks: DataFrame, name: str, order: int, least: int) -> DataFrame:
+    """Blocks that know the corpus counts of all their n-grams outside the trie."""
+    tables = WorkingTables(blocks.sparkSession, "text-blocks")
+    bits = max(5, (blocks.count() // 2).bit_length())
+    for k in range(2, order + 2):
+        answers = add_up(blocks.mapInArrow(_ask(name, k, least, bits), "part int, block bigint, keys binary, sums binary"))
+        told = blocks.groupBy("block").cogroup(answers.groupBy("of"))
+        blocks = tables.store(told.applyInArrow(_told(name, k, least), from_arrow_schema(_COUNTED)))
+    return blocks
+
+
 def train_and_score(docs: DataFrame, order: int = 3, share: float = 1e-7, least: int = 2) -> DataFrame:
     """Scores of all ``docs`` (doc_id, held_out, text) by a model of those that are not held out.
 
     Returns doc_id, held_out, n_tokens, n_known (tokens that training knows), train_tokens, base_score (log10 probability by
-    single words, counted once more than they occur) and score (log10 probability by the n-gram model). N-grams enter the
-    model with ``least`` occurrences that make up ``share`` of all training words.
+    single words, counted once more than they occur) and score (log10 probability by the n-gram model). All n-grams with
+    ``least`` occurrences count; those that make up ``share`` of all training words are kept in the trie.
 
     Words are what white space separates, with A-Z as a-z; a NULL or empty text has only its end. Every row is scored by
     itself, also where doc_ids repeat or are NULL.
@@ -180,13 +294,13 @@ def train_and_score(docs: DataFrame, order: int = 3, share: float = 1e-7, least:
     words = stored(wb.with_totals(seen, "hash").select("mark", "total", F.when(F.col("mark") == F.col("id"), F.col("hash")).alias("hash")), "word-counts", "zstd")
     facts = words.filter("hash is not null and total > 0").agg(F.sum("total"), F.count("*")).first()
     tokens, known = facts[0] or 0, facts[1]
-    least = max(least, int(np.ceil(share * tokens)))
+    frequent = max(least, int(np.ceil(share * tokens)))
 
     totals = wb.marked_places(words.select("mark", F.col("total").alias("id")))
     counted = blocks.drop("trained").groupBy("block").cogroup(totals.groupBy("of"))
     blocks = stored(counted.applyInArrow(_with_counts(least), from_arrow_schema(_COUNTED)), "text-blocks")
 
-    listed = words.filter(F.col("hash").isNotNull() & (F.col("total") >= least)).select("hash", "total").toArrow()
+    listed = words.filter(F.col("hash").isNotNull() & (F.col("total") >= frequent)).select("hash", "total").toArrow()
     hashes = listed["hash"].to_numpy().astype(np.int64).view(np.uint64)
     by_hash = np.argsort(hashes)
     levels: list[tuple[np.ndarray, ...]] = []
@@ -194,15 +308,17 @@ def train_and_score(docs: DataFrame, order: int = 3, share: float = 1e-7, least:
     name = _share(spark, build(*first, levels))
     for k in range(2, order + 1):
         found = blocks.mapInArrow(_extensions(name, k), "pair bigint, n bigint").groupBy("pair").agg(F.sum("n").alias("n"))
-        found = found.filter(F.col("n") >= least).toArrow().sort_by("pair")  # at most 1 / share rows
+        found = found.filter(F.col("n") >= frequent).toArrow().sort_by("pair")  # at most 1 / share rows
         pairs, n = (found[c].to_numpy().astype(np.int64) for c in ("pair", "n"))
         levels.append((pairs >> 32, pairs & 0xFFFFFFFF, n))
         name = _share(spark, build(*first, levels))
-    return blocks.mapInArrow(_scores(name), "doc_id bigint, held_out boolean, n_tokens bigint, n_known bigint, train_tokens bigint, base_score double, score double")
+    if order > 1 and frequent > least:
+        blocks = _with_rare_ngrams(blocks, name, order, least)
+    return blocks.mapInArrow(_scores(name, least), "doc_id bigint, held_out boolean, n_tokens bigint, n_known bigint, train_tokens bigint, base_score double, score double")
 
 
-def _scores(name: str) -> Callable[[Iterator[pa.RecordBatch]], Iterator[pa.RecordBatch]]:
-    """Scores every document of the blocks with a trie."""
+def _scores(name: str, least: int) -> Callable[[Iterator[pa.RecordBatch]], Iterator[pa.RecordBatch]]:
+    """Scores every document of the blocks with a trie and what they know of rarer n-grams."""
 
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         trie = _mapped(name)
@@ -211,10 +327,16 @@ def _scores(name: str) -> Callable[[Iterator[pa.RecordBatch]], Iterator[pa.Recor
                 words = _Words(row, trie)
                 base = (words.counts + 1) / (trie.tokens + trie.known + 1)
                 chance = base
+                rare = _RareNgrams(row, trie, words, least) if row["rare"] else None
                 for k in range(2, trie.order + 1):
                     context, entry = words.before[k - 1], words.entries[k]
                     rest = np.where(context >= 0, VALUES[np.append(trie.arrays[f"{k - 1}/rest"], 0)[context]], 1.0)
                     own = np.where(entry >= 0, VALUES[np.append(trie.arrays[f"{k}/share"], 255)[entry]], 0.0)
+                    if rare:
+                        above = np.maximum(rare.above[k], 1)
+                        own = np.where((entry < 0) & (rare.counts[k] > 0), (rare.counts[k] - DISCOUNT) / above, own)
+                        taken = rare.taken[k] + np.where(context >= 0, np.append(trie.arrays[f"{k - 1}/taken"], 0)[context], 0)
+                        rest = np.where(rare.taken[k] > 0, 1 - taken / above, rest)
                     chance = own + rest * chance
                 begins = np.append(0, words.ends[:-1] + 1)
                 total = lambda values: np.add.reduceat(values, begins)

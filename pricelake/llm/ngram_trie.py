@@ -4,7 +4,8 @@ Level 1 lists the words by hash; a word's number is its place. Every deeper leve
 keys (context, successor). A context is the entry of the level above that the n-gram extends, and a successor is numbered
 relative to it: by its place among the successors of the context's last word, of which there are few. The high bits of a
 sequence are pointers that never fall, the low bits have a fixed width, so an entry takes two or three bytes. Each entry has
-one byte for its smoothed probability and one for what its own successors leave over.
+one byte for its smoothed probability and one for what its own successors leave over. Beside them stand the exact count and
+the exact sum of what the successors take, for contexts that also have successors outside the trie.
 
 All lookups work on arrays of queries: the key's high bits give the short run of entries to look at, and a binary search in
 that run finds the successor.
@@ -18,7 +19,7 @@ import numpy as np
 
 #: Decades of probability that a byte tells apart; rounding is always down, so probabilities never add up to more than 1.
 DECADES = 8.0
-_DISCOUNT = 0.75
+DISCOUNT = 0.75
 #: Queries answered at once, few enough to stay in the processor's cache.
 QUERIES = 1 << 14
 
@@ -119,9 +120,11 @@ def build(hashes: np.ndarray, counts: np.ndarray, tokens: int, known: int, level
     arrays, spans, above, last = {"1/hash": hashes.astype("<u8")}, {}, counts, None
     rest = np.ones(len(hashes))
     for k, (context, successor, n) in enumerate(levels, 2):
-        share = (n - _DISCOUNT) / above[context]
+        share = (n - DISCOUNT) / above[context]
         rest = 1 - np.bincount(context, share, len(above))
         arrays[f"{k - 1}/rest"] = quantised(np.maximum(rest, 0))
+        arrays[f"{k - 1}/taken"] = np.bincount(context, n - DISCOUNT, len(above))
+        arrays[f"{k}/count"] = n.astype("<i8")
         relative = successor if k == 2 else successor - arrays[f"{k - 1}/first"][last[context]]
         spans[k] = int(relative.max(initial=0)) + 2
         arrays |= {f"{k}/{name}": a for name, a in _code(context * spans[k] + relative).items()}

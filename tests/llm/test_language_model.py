@@ -47,15 +47,18 @@ def scored_by_hand(rows, order, least):
         yield len(words) - 1, sum(single[w] > 0 for w in words[1:]), tokens, base, score
 
 
-@pytest.mark.parametrize("order, block_words", [(1, 1 << 21), (2, 1 << 21), (3, 1 << 21), (4, 200)])
-def test_equals_dictionaries(spark, monkeypatch, order, block_words):
+# With the larger shares most repeated n-grams are too rare for the trie, and with the largest one all are.
+@pytest.mark.parametrize("order, block_words, share", [
+    (1, 1 << 21, 1e-7), (2, 1 << 21, 1e-7), (3, 1 << 21, 1e-7), (4, 200, 1e-7), (2, 1 << 21, 0.02), (3, 200, 0.02), (4, 200, 0.05), (3, 200, 1.0),
+])
+def test_equals_dictionaries(spark, monkeypatch, order, block_words, share):
     monkeypatch.setattr(word_blocks, "BLOCK_WORDS", block_words)
     rng = np.random.default_rng(order)
     made_up = ["the", "The", "cat", "dog", "sat", "ran", "é", "x" * 60]
     texts = [" ".join(rng.choice(made_up, rng.integers(0, 30), p=[0.3, 0.1, 0.2, 0.1, 0.1, 0.1, 0.05, 0.05])) for _ in range(80)]
     rows = [(i % 70, bool(i % 5 == 0), text, "x") for i, text in enumerate(texts)]
     rows += [(None, False, None, None), (1, False, "\n\t ", "x"), (2, True, "never seen before", "x")]
-    got = train_and_score(spark.createDataFrame(rows, SCHEMA), order=order, least=3).collect()
+    got = train_and_score(spark.createDataFrame(rows, SCHEMA), order=order, share=share, least=3).collect()
     want = [(*row[:2], *found) for row, found in zip(rows, scored_by_hand(rows, order, 3), strict=True)]
     key = lambda r: (r[0] is None, r[0] or 0, r[1], r[2], round(r[5], 6))
     for have, wish in zip(sorted(map(tuple, got), key=key), sorted(want, key=key), strict=True):
