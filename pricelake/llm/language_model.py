@@ -26,10 +26,10 @@ from pyspark.sql import functions as F
 from pyspark.sql.pandas.types import from_arrow_schema
 
 from pricelake.llm import word_blocks as wb
-from pricelake.llm.frames import ROWS_AT_ONCE, WorkingTables, stored
+from pricelake.llm.frames import ROWS_AT_ONCE, WorkingTables
 from pricelake.llm.ngram_trie import DISCOUNT, VALUES, NgramTrie, build
 from pricelake.llm.samples import fold
-from pricelake.llm.shared_sums import Question, add_up, answer_of, slices
+from pricelake.llm.shared_sums import ASKED, Question, add_up, answer_of, slices
 from pricelake.llm.shingle_sets import mix
 from pricelake.session import run_folder
 
@@ -37,8 +37,9 @@ from pricelake.session import run_folder
 END = np.uint64(1)
 _BLOCK = pa.schema([("block", pa.int64()), ("items", pa.binary()), ("hashes", pa.binary()), ("trained", pa.binary()),
                     ("doc_ids", pa.list_(pa.int64())), ("held_out", pa.list_(pa.bool_()))])
-#: ``rare`` has what a block was told of its n-grams outside the trie, in the order of its questions.
-_COUNTED = pa.schema([*[f for f in _BLOCK if f.name != "trained"], ("counts", pa.binary()), ("rare", pa.list_(pa.binary()))])
+#: ``ours`` marks words for which the block stands in the whole corpus. ``rare`` has what it was told of its n-grams outside the
+#: trie, in the order of its questions.
+_COUNTED = pa.schema([*[f for f in _BLOCK if f.name != "trained"], ("counts", pa.binary()), ("ours", pa.binary()), ("rare", pa.list_(pa.binary()))])
 
 
 def _row(schema: pa.Schema, *values) -> pa.RecordBatch:
@@ -86,31 +87,50 @@ def _blocks(docs: DataFrame) -> DataFrame:
     return docs.mapInArrow(run, from_arrow_schema(_BLOCK))
 
 
-def _listed(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-    """(mark, hash, n) of each distinct word of blocks (block, hashes, trained)."""
-    for batch in batches:
-        for block, hashes, trained in zip(*batch.to_pydict().values(), strict=True):
-            hashes, n = wb.unpack(hashes, 8).view(np.int64), wb.unpack(trained)
-            marks = (block << wb.MARK_BITS) + np.arange(len(n))
-            for start in range(0, len(n), wb.LISTED):
-                part = slice(start, start + wb.LISTED)
-                yield pa.RecordBatch.from_arrays([pa.array(a[part]) for a in (marks, hashes, n)], names=["mark", "hash", "n"])
+def _ask_words(bits: int) -> Callable[[Iterator[pa.RecordBatch]], Iterator[pa.RecordBatch]]:
+    """Asks for the corpus counts of the distinct words of blocks (block, hashes, trained)."""
+
+    def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        for batch in batches:
+            for row in _rows(batch):
+                yield from slices(row["block"], Question(wb.unpack(row["hashes"], 8), wb.unpack(row["trained"])), bits)
+
+    return run
 
 
 def _with_counts(least: int) -> Callable[[tuple, pa.Table, pa.Table], pa.Table]:
     """Gives a block the corpus counts of its words, and forgets the hashes of those too rare for n-grams."""
 
-    def run(key: tuple, block: pa.Table, totals: pa.Table) -> pa.Table:
-        counts = np.zeros(len(totals), np.int64)
-        counts[totals["item"].to_numpy()] = totals["id"].to_numpy()
-        row = block.to_pylist()[0]
-        hashes = wb.unpack(row["hashes"], 8)
-        row |= {"hashes": wb.pack(np.where((counts >= least) | (hashes == END), hashes, 0), 8), "counts": wb.pack(counts), "rare": []}
+    def run(key: tuple, block: pa.Table, answers: pa.Table) -> pa.Table:
+        row, (counts, ours) = block.to_pylist()[0], answer_of(answers)
+        hashes = wb.unpack(row["hashes"], 8)  # rising, as the answers are
+        row |= {"hashes": wb.pack(np.where((counts >= least) | (hashes == END), hashes, 0), 8), "counts": wb.pack(counts), "ours": wb.pack(ours), "rare": []}
         return pa.Table.from_batches([_row(_COUNTED, *[row[f.name] for f in _COUNTED])])
 
     return run
 
 
+def _sizes(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+    """(tokens, known): occurrences and number of the training words that blocks (counts, ours) stand for."""
+    for batch in batches:
+        for row in _rows(batch):
+            counts = wb.unpack(row["counts"])[wb.unpack(row["ours"]) > 0]
+            yield pa.RecordBatch.from_arrays([pa.array([int(n)]) for n in (counts.sum(), np.count_nonzero(counts))], names=["tokens", "known"])
+
+
+def _frequent_words(least: int) -> Callable[[Iterator[pa.RecordBatch]], Iterator[pa.RecordBatch]]:
+    """(hash, total) of each word with ``least`` occurrences, once, from blocks (hashes, counts, ours)."""
+
+    def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        for batch in batches:
+            for row in _rows(batch):
+                hashes, counts = wb.unpack(row["hashes"], 8).view(np.int64), wb.unpack(row["counts"])
+                often = (wb.unpack(row["ours"]) > 0) & (counts >= least)
+                yield pa.RecordBatch.from_arrays([pa.array(hashes[often]), pa.array(counts[often])], names=["hash", "total"])
+
+    return run
+
+
 class _Words:
     """The words of a block as entries of a trie, level by level."""
 
@@ -267,12 +287,10 @@ def _told(name: str, k: int, least: int) -> Callable[[tuple, pa.Table, pa.Table]
     return run
 
 
-def _with_rare_ngrams(blocks: DataFrame, name: str, order: int, least: int) -> DataFrame:
+def _with_rare_ngrams(blocks: DataFrame, tables: WorkingTables, name: str, order: int, least: int, bits: int) -> DataFrame:
     """Blocks that know the corpus counts of all their n-grams outside the trie."""
-    tables = WorkingTables(blocks.sparkSession, "text-blocks")
-    bits = max(5, (blocks.count() // 2).bit_length())
     for k in range(2, order + 2):
-        answers = add_up(blocks.mapInArrow(_ask(name, k, least, bits), "part int, block bigint, keys binary, sums binary"))
+        answers = add_up(blocks.mapInArrow(_ask(name, k, least, bits), ASKED))
         told = blocks.groupBy("block").cogroup(answers.groupBy("of"))
         blocks = tables.store(told.applyInArrow(_told(name, k, least), from_arrow_schema(_COUNTED)))
     return blocks
@@ -289,18 +307,17 @@ def train_and_score(docs: DataFrame, order: int = 3, share: float = 1e-7, least:
     itself, also where doc_ids repeat or are NULL.
     """
     spark = docs.sparkSession
-    blocks = stored(_blocks(docs.select(F.col("doc_id").cast("bigint").alias("doc_id"), "held_out", "text")), "text-blocks")
-    seen = blocks.select("block", "hashes", "trained").mapInArrow(_listed, "mark bigint, hash bigint, n bigint")
-    words = stored(wb.with_totals(seen, "hash").select("mark", "total", F.when(F.col("mark") == F.col("id"), F.col("hash")).alias("hash")), "word-counts", "zstd")
-    facts = words.filter("hash is not null and total > 0").agg(F.sum("total"), F.count("*")).first()
-    tokens, known = facts[0] or 0, facts[1]
+    tables = WorkingTables(spark, "text-blocks")
+    blocks = tables.store(_blocks(docs.select(F.col("doc_id").cast("bigint").alias("doc_id"), "held_out", "text")))
+    bits = max(5, (blocks.count() // 2).bit_length())
+    answers = add_up(blocks.select("block", "hashes", "trained").mapInArrow(_ask_words(bits), ASKED))
+    counted = blocks.drop("trained").groupBy("block").cogroup(answers.groupBy("of"))
+    blocks = tables.store(counted.applyInArrow(_with_counts(least), from_arrow_schema(_COUNTED)))
+    sizes = blocks.select("counts", "ours").mapInArrow(_sizes, "tokens bigint, known bigint")
+    tokens, known = (n or 0 for n in sizes.agg(F.sum("tokens"), F.sum("known")).first())
     frequent = max(least, int(np.ceil(share * tokens)))
 
-    totals = wb.marked_places(words.select("mark", F.col("total").alias("id")))
-    counted = blocks.drop("trained").groupBy("block").cogroup(totals.groupBy("of"))
-    blocks = stored(counted.applyInArrow(_with_counts(least), from_arrow_schema(_COUNTED)), "text-blocks")
-
-    listed = words.filter(F.col("hash").isNotNull() & (F.col("total") >= frequent)).select("hash", "total").toArrow()
+    listed = blocks.select("hashes", "counts", "ours").mapInArrow(_frequent_words(frequent), "hash bigint, total bigint").toArrow()
     hashes = listed["hash"].to_numpy().astype(np.int64).view(np.uint64)
     by_hash = np.argsort(hashes)
     levels: list[tuple[np.ndarray, ...]] = []
@@ -313,7 +330,7 @@ def train_and_score(docs: DataFrame, order: int = 3, share: float = 1e-7, least:
         levels.append((pairs >> 32, pairs & 0xFFFFFFFF, n))
         name = _share(spark, build(*first, levels))
     if order > 1 and frequent > least:
-        blocks = _with_rare_ngrams(blocks, name, order, least)
+        blocks = _with_rare_ngrams(blocks, tables, name, order, least, bits)
     return blocks.mapInArrow(_scores(name, least), "doc_id bigint, held_out boolean, n_tokens bigint, n_known bigint, train_tokens bigint, base_score double, score double")
 
 

@@ -15,6 +15,8 @@ from pyspark.sql import DataFrame
 
 from pricelake.llm import word_blocks as wb
 
+#: Columns of ``slices``.
+ASKED = "part int, block bigint, keys binary, sums binary"
 _ANSWER = pa.schema([("part", pa.int32()), ("of", pa.int64()), ("sums", pa.binary())])
 
 
