@@ -5,7 +5,8 @@
 3. Word by word, the trie grows: blocks count the n-grams that extend two overlapping entries of the trie, and those with a
    large enough share of all words are added. So at most ``1 / share`` n-grams of a length exist, which bounds the trie.
 4. All rarer n-grams count as well: each block asks for the corpus counts of its own ones, and for what the rare successors
-   of its contexts take (``shared_sums``). A block never learns more than it asks for, so this has no bound to keep.
+   of its contexts take (``shared_sums``). A block never learns more than it asks for, so this has no bound to keep. Answers
+   are stored by themselves, one small number for each distinct n-gram of a block; blocks are never stored again.
 5. Blocks are scored with the finished trie and these answers. A longer n-gram's probability is its discounted share of its context, plus what
    the discounts left over, spread like the next shorter n-gram; below all stand the exact counts of single words.
 
@@ -17,19 +18,21 @@ from __future__ import annotations
 import mmap
 import uuid
 from collections.abc import Callable, Iterator
+from functools import reduce
 
 import numpy as np
 import pyarrow as pa
+import pyarrow.compute as pc
 from pyspark import SparkFiles, TaskContext
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.pandas.types import from_arrow_schema
 
 from pricelake.llm import word_blocks as wb
-from pricelake.llm.frames import ROWS_AT_ONCE, WorkingTables
+from pricelake.llm.frames import ROWS_AT_ONCE, WorkingTables, shuffles_removed, stored
 from pricelake.llm.ngram_trie import DISCOUNT, VALUES, NgramTrie, build
 from pricelake.llm.samples import fold
-from pricelake.llm.shared_sums import ASKED, Question, add_up, answer_of, slices
+from pricelake.llm.shared_sums import SLICE, Question, add_up, answer_of, slices
 from pricelake.llm.shingle_sets import mix
 from pricelake.session import run_folder
 
@@ -37,9 +40,11 @@ from pricelake.session import run_folder
 END = np.uint64(1)
 _BLOCK = pa.schema([("block", pa.int64()), ("items", pa.binary()), ("hashes", pa.binary()), ("trained", pa.binary()),
                     ("doc_ids", pa.list_(pa.int64())), ("held_out", pa.list_(pa.bool_()))])
-#: ``ours`` marks words for which the block stands in the whole corpus. ``rare`` has what it was told of its n-grams outside the
-#: trie, in the order of its questions.
-_COUNTED = pa.schema([*[f for f in _BLOCK if f.name != "trained"], ("counts", pa.binary()), ("ours", pa.binary()), ("rare", pa.list_(pa.binary()))])
+#: ``ours`` marks words for which the block stands in the whole corpus.
+_COUNTED = pa.schema([*[f for f in _BLOCK if f.name != "trained"], ("counts", pa.binary()), ("ours", pa.binary())])
+
+_SCORED = pa.schema([("doc_id", pa.int64()), ("held_out", pa.bool_()), ("n_tokens", pa.int64()), ("n_known", pa.int64()),
+                     ("train_tokens", pa.int64()), ("base_score", pa.float64()), ("score", pa.float64())])
 
 
 def _row(schema: pa.Schema, *values) -> pa.RecordBatch:
@@ -104,7 +109,7 @@ def _with_counts(least: int) -> Callable[[tuple, pa.Table, pa.Table], pa.Table]:
     def run(key: tuple, block: pa.Table, answers: pa.Table) -> pa.Table:
         row, (counts, ours) = block.to_pylist()[0], answer_of(answers)
         hashes = wb.unpack(row["hashes"], 8)  # rising, as the answers are
-        row |= {"hashes": wb.pack(np.where((counts >= least) | (hashes == END), hashes, 0), 8), "counts": wb.pack(counts), "ours": wb.pack(ours), "rare": []}
+        row |= {"hashes": wb.pack(np.where((counts >= least) | (hashes == END), hashes, 0), 8), "counts": wb.pack(counts), "ours": wb.pack(ours)}
         return pa.Table.from_batches([_row(_COUNTED, *[row[f.name] for f in _COUNTED])])
 
     return run
@@ -161,23 +166,21 @@ class _RareNgrams:
     contexts. Only n-grams whose two overlapping parts occur ``least`` times can do so themselves.
     """
 
-    def __init__(self, row: dict, trie: NgramTrie, words: _Words, least: int):
-        self.row, self.trie, self.words, self.least = row, trie, words, least
+    def __init__(self, row: dict, trie: NgramTrie, least: int, answers: list[tuple[np.ndarray, np.ndarray]]):
+        self.row, self.trie, self.words, self.least = row, trie, _Words(row, trie), least
         hashes = wb.unpack(row["hashes"], 8)[wb.unpack(row["items"])]
-        self.begins = np.append(0, words.ends[:-1] + 1)
+        self.begins = np.append(0, self.words.ends[:-1] + 1)
         #: By length: hash and count of the n-gram that ends at each place, and of its context.
-        self.hashes, self.counts = {1: hashes}, {1: words.counts}
+        self.hashes, self.counts = {1: hashes}, {1: self.words.counts}
         self.contexts, self.above = {}, {}
         #: By length, for n-grams outside the trie: places that stand for one in the whole corpus; what all take from a context.
         self.first: dict[int, np.ndarray] = {}
         self.taken: dict[int, np.ndarray] = {}
-        for k in range(2, trie.order + 1):
-            self._extend(k)
-            if len(row["rare"]) < k - 1:
-                break
-            self._learn(k, row["rare"][k - 2])
-        if len(row["rare"]) == trie.order:
-            self._learn(trie.order + 1, row["rare"][-1])
+        self._extend(2)
+        for k, (sums, ours) in enumerate(answers, 2):
+            self._learn(k, sums, ours)
+            if k < trie.order:
+                self._extend(k + 1)
 
     def _extend(self, k: int) -> None:
         context, above = np.roll(self.hashes[k - 1], 1), np.roll(self.counts[k - 1], 1)
@@ -204,28 +207,23 @@ class _RareNgrams:
             keys, values = [*keys, mix(~self.contexts[k - 1][contexts])], [*values, takes[contexts]]
         return Question(np.concatenate(keys), np.concatenate(values))
 
-    def answered(self, k: int, question: Question, sums: np.ndarray, ours: np.ndarray) -> bytes:
-        """The answer by place: counts with a mark on places that stand for their n-gram, then what is taken from contexts."""
-        ngrams, contexts = self._places(k)
-        by_place = sums[question.inverse]
-        counts, taken = by_place[: len(ngrams)], by_place[len(ngrams) :]
-        marks = np.zeros(len(by_place), np.int64)
-        marks[question.place[ours]] = 1
-        counts = np.where(counts >= self.least, 2 * counts + marks[: len(ngrams)], 0)
-        return wb.pack(np.concatenate([counts, taken]), 8)
-
-    def _learn(self, k: int, answer: bytes) -> None:
-        ngrams, contexts = self._places(k)
-        told = wb.unpack(answer, 8).astype(np.int64)
+    def _learn(self, k: int, sums: np.ndarray, ours: np.ndarray) -> None:
+        """Takes in the answer to question ``k``: sums by key, and marks on keys for which the block stands in the whole corpus."""
+        question, (ngrams, contexts) = self.question(k), self._places(k)
+        told = sums[question.inverse]
         if k <= self.trie.order:
-            entry = self.words.entries[k]
-            counts = np.where(entry >= 0, np.append(self.trie.arrays[f"{k}/count"], 0)[entry], 0)
-            counts[ngrams] = told[: len(ngrams)] >> 1
-            self.counts[k], self.first[k] = counts, np.zeros(len(entry), bool)
-            self.first[k][ngrams] = told[: len(ngrams)] & 1
+            entry, counts = self.words.entries[k], told[: len(ngrams)]
+            stands = np.zeros(len(told), bool)
+            stands[question.place[ours]] = True
+            self.first[k] = np.zeros(len(entry), bool)
+            self.first[k][ngrams] = stands[: len(ngrams)] & (counts >= self.least)
+            # Nothing extends the longest n-grams, so the trie has no counts of its own ones.
+            listed = np.append(self.trie.arrays[f"{k}/count"], 0)[entry] if k < self.trie.order else 0
+            self.counts[k] = np.where(entry >= 0, listed, 0).astype(np.int64)
+            self.counts[k][ngrams] = np.where(counts >= self.least, counts, 0)
         if k > 2:
             self.taken[k - 1] = np.zeros(len(self.hashes[1]))
-            self.taken[k - 1][contexts] = told[len(ngrams) :] / 4
+            self.taken[k - 1][contexts] = told[len(told) - len(contexts) :] / 4
 
 
 def _mapped(name: str) -> NgramTrie:
@@ -263,54 +261,32 @@ def _extensions(name: str, k: int) -> Callable[[Iterator[pa.RecordBatch]], Itera
     return run
 
 
-def _ask(name: str, k: int, least: int, bits: int) -> Callable[[Iterator[pa.RecordBatch]], Iterator[pa.RecordBatch]]:
-    """Question ``k`` of all blocks about their rare n-grams."""
-
-    def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        trie = _mapped(name)
-        for batch in batches:
-            for row in _rows(batch):
-                yield from slices(row["block"], _RareNgrams(row, trie, _Words(row, trie), least).question(k), bits)
-
-    return run
-
-
-def _told(name: str, k: int, least: int) -> Callable[[tuple, pa.Table, pa.Table], pa.Table]:
-    """Adds the answer to question ``k`` to a block."""
+def _each_block(make: Callable[[dict, list], Iterator[pa.RecordBatch]], blocks: DataFrame, answers: list[DataFrame], schema: pa.Schema) -> DataFrame:
+    """What ``make`` returns for each block and the answers to its questions so far."""
+    if not answers:
+        return blocks.mapInArrow(lambda batches: (made for batch in batches for row in _rows(batch) for made in make(row, [])), from_arrow_schema(schema))
+    told = reduce(DataFrame.unionAll, [a.withColumn("k", F.lit(k)) for k, a in enumerate(answers)])
+    questions = range(len(answers))
 
-    def run(key: tuple, block: pa.Table, answers: pa.Table) -> pa.Table:
-        trie, row = _mapped(name), block.to_pylist()[0]
-        rare = _RareNgrams(row, trie, _Words(row, trie), least)
-        row["rare"] = [*row["rare"], rare.answered(k, rare.question(k), *answer_of(answers))]
-        return pa.Table.from_batches([_row(_COUNTED, *[row[f.name] for f in _COUNTED])])
+    def run(key: tuple, block: pa.Table, told: pa.Table) -> pa.Table:
+        by_question = [answer_of(told.filter(pc.equal(told["k"], k))) for k in questions]
+        return pa.Table.from_batches(make(block.to_pylist()[0], by_question), schema)
 
-    return run
+    return blocks.groupBy("block").cogroup(told.groupBy("of")).applyInArrow(run, from_arrow_schema(schema))
 
 
-def _with_rare_ngrams(blocks: DataFrame, tables: WorkingTables, name: str, order: int, least: int, bits: int) -> DataFrame:
-    """Blocks that know the corpus counts of all their n-grams outside the trie."""
-    for k in range(2, order + 2):
-        answers = add_up(blocks.mapInArrow(_ask(name, k, least, bits), ASKED))
-        told = blocks.groupBy("block").cogroup(answers.groupBy("of"))
-        blocks = tables.store(told.applyInArrow(_told(name, k, least), from_arrow_schema(_COUNTED)))
-    return blocks
+def _ask(name: str, k: int, least: int, bits: int) -> Callable[[dict, list], Iterator[pa.RecordBatch]]:
+    """Question ``k`` of a block about its rare n-grams."""
+    return lambda row, answers: slices(row["block"], _RareNgrams(row, _mapped(name), least, answers).question(k), bits)
 
 
-def train_and_score(docs: DataFrame, order: int = 3, share: float = 1e-7, least: int = 2) -> DataFrame:
-    """Scores of all ``docs`` (doc_id, held_out, text) by a model of those that are not held out.
-
-    Returns doc_id, held_out, n_tokens, n_known (tokens that training knows), train_tokens, base_score (log10 probability by
-    single words, counted once more than they occur) and score (log10 probability by the n-gram model). All n-grams with
-    ``least`` occurrences count; those that make up ``share`` of all training words are kept in the trie.
-
-    Words are what white space separates, with A-Z as a-z; a NULL or empty text has only its end. Every row is scored by
-    itself, also where doc_ids repeat or are NULL.
-    """
+def _trained(docs: DataFrame, order: int, share: float, least: int) -> tuple[str, DataFrame, list[DataFrame]]:
+    """(file name of the trie, blocks, answers to their questions about rarer n-grams)."""
     spark = docs.sparkSession
     tables = WorkingTables(spark, "text-blocks")
     blocks = tables.store(_blocks(docs.select(F.col("doc_id").cast("bigint").alias("doc_id"), "held_out", "text")))
     bits = max(5, (blocks.count() // 2).bit_length())
-    answers = add_up(blocks.select("block", "hashes", "trained").mapInArrow(_ask_words(bits), ASKED))
+    answers = add_up(blocks.select("block", "hashes", "trained").mapInArrow(_ask_words(bits), from_arrow_schema(SLICE)))
     counted = blocks.drop("trained").groupBy("block").cogroup(answers.groupBy("of"))
     blocks = tables.store(counted.applyInArrow(_with_counts(least), from_arrow_schema(_COUNTED)))
     sizes = blocks.select("counts", "ours").mapInArrow(_sizes, "tokens bigint, known bigint")
@@ -329,39 +305,51 @@ def train_and_score(docs: DataFrame, order: int = 3, share: float = 1e-7, least:
         pairs, n = (found[c].to_numpy().astype(np.int64) for c in ("pair", "n"))
         levels.append((pairs >> 32, pairs & 0xFFFFFFFF, n))
         name = _share(spark, build(*first, levels))
-    if order > 1 and frequent > least:
-        blocks = _with_rare_ngrams(blocks, tables, name, order, least, bits)
-    return blocks.mapInArrow(_scores(name, least), "doc_id bigint, held_out boolean, n_tokens bigint, n_known bigint, train_tokens bigint, base_score double, score double")
+    answers: list[DataFrame] = []
+    for k in range(2, order + 2) if order > 1 and frequent > least else []:
+        answers.append(stored(add_up(_each_block(_ask(name, k, least, bits), blocks, answers, SLICE)), "ngram-answers", "zstd"))
+    return name, blocks, answers
 
 
-def _scores(name: str, least: int) -> Callable[[Iterator[pa.RecordBatch]], Iterator[pa.RecordBatch]]:
-    """Scores every document of the blocks with a trie and what they know of rarer n-grams."""
+def train_and_score(docs: DataFrame, order: int = 3, share: float = 1e-7, least: int = 2) -> DataFrame:
+    """Scores of all ``docs`` (doc_id, held_out, text) by a model of those that are not held out.
 
-    def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+    Returns doc_id, held_out, n_tokens, n_known (tokens that training knows), train_tokens, base_score (log10 probability by
+    single words, counted once more than they occur) and score (log10 probability by the n-gram model). All n-grams with
+    ``least`` occurrences count; those that make up ``share`` of all training words are kept in the trie.
+
+    Words are what white space separates, with A-Z as a-z; a NULL or empty text has only its end. Every row is scored by
+    itself, also where doc_ids repeat or are NULL.
+    """
+    with shuffles_removed(docs.sparkSession):
+        name, blocks, answers = _trained(docs, order, share, least)
+    return _each_block(_scores(name, least), blocks, answers, _SCORED)
+
+
+def _scores(name: str, least: int) -> Callable[[dict, list], Iterator[pa.RecordBatch]]:
+    """Scores every document of a block with a trie and what the block was told of rarer n-grams."""
+
+    def run(row: dict, answers: list[tuple[np.ndarray, np.ndarray]]) -> Iterator[pa.RecordBatch]:
         trie = _mapped(name)
-        for batch in batches:
-            for row in _rows(batch):
-                words = _Words(row, trie)
-                base = (words.counts + 1) / (trie.tokens + trie.known + 1)
-                chance = base
-                rare = _RareNgrams(row, trie, words, least) if row["rare"] else None
-                for k in range(2, trie.order + 1):
-                    context, entry = words.before[k - 1], words.entries[k]
-                    rest = np.where(context >= 0, VALUES[np.append(trie.arrays[f"{k - 1}/rest"], 0)[context]], 1.0)
-                    own = np.where(entry >= 0, VALUES[np.append(trie.arrays[f"{k}/share"], 255)[entry]], 0.0)
-                    if rare:
-                        above = np.maximum(rare.above[k], 1)
-                        own = np.where((entry < 0) & (rare.counts[k] > 0), (rare.counts[k] - DISCOUNT) / above, own)
-                        taken = rare.taken[k] + np.where(context >= 0, np.append(trie.arrays[f"{k - 1}/taken"], 0)[context], 0)
-                        rest = np.where(rare.taken[k] > 0, 1 - taken / above, rest)
-                    chance = own + rest * chance
-                begins = np.append(0, words.ends[:-1] + 1)
-                total = lambda values: np.add.reduceat(values, begins)
-                columns = [row["doc_ids"], row["held_out"], np.diff(words.ends, prepend=-1), total((words.counts > 0).astype(np.int64))]
-                columns += [np.full(len(begins), trie.tokens), total(np.log10(base)), total(np.log10(chance))]
-                kinds = [pa.int64(), pa.bool_(), pa.int64(), pa.int64(), pa.int64(), pa.float64(), pa.float64()]
-                names = ["doc_id", "held_out", "n_tokens", "n_known", "train_tokens", "base_score", "score"]
-                yield pa.RecordBatch.from_arrays([pa.array(c, t) for c, t in zip(columns, kinds, strict=True)], names=names)
+        rare = _RareNgrams(row, trie, least, answers) if answers else None
+        words = rare.words if rare else _Words(row, trie)
+        base = (words.counts + 1) / (trie.tokens + trie.known + 1)
+        chance = base
+        for k in range(2, trie.order + 1):
+            context, entry = words.before[k - 1], words.entries[k]
+            rest = np.where(context >= 0, VALUES[np.append(trie.arrays[f"{k - 1}/rest"], 0)[context]], 1.0)
+            own = np.where(entry >= 0, VALUES[np.append(trie.arrays[f"{k}/share"], 255)[entry]], 0.0)
+            if rare:
+                above = np.maximum(rare.above[k], 1)
+                own = np.where((entry < 0) & (rare.counts[k] > 0), (rare.counts[k] - DISCOUNT) / above, own)
+                taken = rare.taken[k] + np.where(context >= 0, np.append(trie.arrays[f"{k - 1}/taken"], 0)[context], 0) / 4
+                rest = np.where(rare.taken[k] > 0, 1 - taken / above, rest)
+            chance = own + rest * chance
+        begins = np.append(0, words.ends[:-1] + 1)
+        total = lambda values: np.add.reduceat(values, begins)
+        columns = [row["doc_ids"], row["held_out"], np.diff(words.ends, prepend=-1), total((words.counts > 0).astype(np.int64))]
+        columns += [np.full(len(begins), trie.tokens), total(np.log10(base)), total(np.log10(chance))]
+        yield pa.RecordBatch.from_arrays([pa.array(c, f.type) for c, f in zip(columns, _SCORED, strict=True)], schema=_SCORED)
 
     return run
 

@@ -5,7 +5,8 @@ keys (context, successor). A context is the entry of the level above that the n-
 relative to it: by its place among the successors of the context's last word, of which there are few. The high bits of a
 sequence are pointers that never fall, the low bits have a fixed width, so an entry takes two or three bytes. Each entry has
 one byte for its smoothed probability and one for what its own successors leave over. Beside them stand the exact count and
-the exact sum of what the successors take, for contexts that also have successors outside the trie.
+the exact sum of what the successors take, for contexts that also have successors outside the trie. The deepest level has no
+successors and needs none of these, and it usually has most entries.
 
 All lookups work on arrays of queries: the key's high bits give the short run of entries to look at, and a binary search in
 that run finds the successor.
@@ -112,30 +113,37 @@ class NgramTrie:
         return found
 
 
+def _narrow(values: np.ndarray) -> np.ndarray:
+    """Whole numbers from 0 on, in the smallest type that holds them all."""
+    return values.astype(np.min_scalar_type(int(values.max(initial=0))))
+
+
 def build(hashes: np.ndarray, counts: np.ndarray, tokens: int, known: int, levels: list[tuple[np.ndarray, ...]]) -> bytes:
     """A trie over words with ``counts``; ``levels`` has (context, successor, count) arrays from level 2 on, in key order.
 
     ``tokens`` and ``known`` (distinct words) describe the whole corpus.
     """
+    deepest = len(levels) + 1
     arrays, spans, above, last = {"1/hash": hashes.astype("<u8")}, {}, counts, None
-    rest = np.ones(len(hashes))
     for k, (context, successor, n) in enumerate(levels, 2):
         share = (n - DISCOUNT) / above[context]
         rest = 1 - np.bincount(context, share, len(above))
         arrays[f"{k - 1}/rest"] = quantised(np.maximum(rest, 0))
-        arrays[f"{k - 1}/taken"] = np.bincount(context, n - DISCOUNT, len(above))
-        arrays[f"{k}/count"] = n.astype("<i8")
+        # In quarters, as DISCOUNT is three of them.
+        arrays[f"{k - 1}/taken"] = _narrow(np.bincount(context, 4 * n - 4 * DISCOUNT, len(above)))
+        if k < deepest:
+            arrays[f"{k}/count"] = _narrow(n)
         relative = successor if k == 2 else successor - arrays[f"{k - 1}/first"][last[context]]
         spans[k] = int(relative.max(initial=0)) + 2
         arrays |= {f"{k}/{name}": a for name, a in _code(context * spans[k] + relative).items()}
         arrays[f"{k}/share"] = quantised(share)
-        arrays[f"{k}/first"] = np.searchsorted(context, np.arange(len(above))).astype("<u4")
-        above, last, rest = n, successor, np.ones(len(n))
-    arrays[f"{len(levels) + 1}/rest"] = quantised(rest)
+        if k < deepest:
+            arrays[f"{k}/first"] = np.searchsorted(context, np.arange(len(above))).astype("<u4")
+        above, last = n, successor
     placed, start = [], 0
     for name, a in arrays.items():
         placed.append((name, a.dtype.str, len(a), start))
         start += -(-a.nbytes // 8) * 8
-    head = json.dumps({"tokens": tokens, "known": known, "order": len(levels) + 1, "spans": [spans.get(k, 0) for k in range(len(levels) + 2)], "arrays": placed}).encode()
+    head = json.dumps({"tokens": tokens, "known": known, "order": deepest, "spans": [spans.get(k, 0) for k in range(len(levels) + 2)], "arrays": placed}).encode()
     head += b" " * (-len(head) % 8)
     return len(head).to_bytes(8, "little") + head + b"".join(a.tobytes() + b"\0" * (-a.nbytes % 8) for a in arrays.values())

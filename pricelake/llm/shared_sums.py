@@ -16,7 +16,7 @@ from pyspark.sql import DataFrame
 from pricelake.llm import word_blocks as wb
 
 #: Columns of ``slices``.
-ASKED = "part int, block bigint, keys binary, sums binary"
+SLICE = pa.schema([("part", pa.int32()), ("block", pa.int64()), ("keys", pa.binary()), ("sums", pa.binary())])
 _ANSWER = pa.schema([("part", pa.int32()), ("of", pa.int64()), ("sums", pa.binary())])
 
 
@@ -49,7 +49,7 @@ def slices(block: int, question: Question, bits: int) -> Iterator[pa.RecordBatch
     for part in np.flatnonzero(np.diff(edges)):
         cut = slice(edges[part], edges[part + 1])
         cells = [pa.array([part], pa.int32()), pa.array([block], pa.int64()), pa.array([wb.pack(question.keys[cut], 8)]), pa.array([wb.pack(question.sums[cut], 8)])]
-        yield pa.RecordBatch.from_arrays(cells, names=["part", "block", "keys", "sums"])
+        yield pa.RecordBatch.from_arrays(cells, schema=SLICE)
 
 
 def _added(slices: pa.Table) -> pa.Table:

@@ -85,3 +85,13 @@ def test_lookups(words, pairs):
     place = {int(k): i for i, k in enumerate(keys)}
     found = trie.extend(2, asked // len(hashes), asked % len(hashes), asked)
     assert found.tolist() == [place.get(int(k), -1) for k in asked]
+
+
+def test_trie_takes_few_bytes():
+    """Every executor fetches each trie, so its size counts many times."""
+    hashes = np.arange(1000, dtype=np.uint64)
+    pairs = np.arange(0, 1_000_000, 10)
+    triples = np.repeat(np.arange(len(pairs)), 2)
+    successor = pairs[triples] % 1000 * 100 + np.tile([3, 70], len(pairs))
+    levels = [(pairs // 1000, pairs % 1000, np.full(len(pairs), 9)), (triples, successor, np.full(len(triples), 3))]
+    assert len(build(hashes, np.full(1000, 10_000), 10**7, 1000, levels)) < 6 * (len(pairs) + len(triples))
